@@ -108,17 +108,15 @@ def drop_exact_duplicates(df: DataFrame, order: str = "_seq") -> DataFrame:
 def keep_last(df: DataFrame, order: str = "_seq") -> DataFrame:
     """Keep the latest arrival per (place, time).
 
-    An aggregation of the maximum (order, measures) struct: partial
-    aggregation collapses each key inside the input tasks, so a key with many
-    corrections never gathers its rows in one place.  ``_contents`` counts
-    the distinct contents the key had.
+    An aggregation taking each measure at the maximum ``order``: partial
+    aggregation collapses each key inside the input tasks, so a key with
+    many corrections never gathers its rows in one place.  ``order`` must be
+    unique; ``_contents`` counts the distinct contents the key had.
     """
-    latest = F.max(F.struct(F.col(order).alias("o"), *[F.col(m) for m in spec.MEASURES]))
     return df.groupBy("city", "timestamp").agg(
-        latest.alias("_w"), F.count(F.lit(1)).alias("_contents")
-    ).select(
-        "city", "timestamp", *[F.col(f"_w.{m}").alias(m) for m in spec.MEASURES],
-        F.col("_w.o").alias(order), "_contents",
+        *[F.max_by(m, order).alias(m) for m in spec.MEASURES],
+        F.max(order).alias(order),
+        F.count(F.lit(1)).alias("_contents"),
     )
 
 

@@ -28,11 +28,6 @@ _CHUNK = "_chunk"
 _RN = "_rn"
 
 
-def _known(c: str, pos: Column) -> Column:
-    """(position, value) where the value is present, null otherwise."""
-    return F.when(F.col(c).isNotNull(), F.struct(pos.alias("p"), F.col(c).alias("v")))
-
-
 def interpolate_by_position(
     df: DataFrame,
     key: str = spec.KEY,
@@ -51,38 +46,42 @@ def interpolate_by_position(
     local = Window.partitionBy(key, _CHUNK).orderBy(order)
     rows = rows.withColumn(_RN, F.row_number().over(local))
 
-    # Per chunk: row count, and the first and last known value of each column.
+    def known_pos(c: str) -> Column:
+        return F.when(F.col(c).isNotNull(), F.col(_RN))
+
+    # Per chunk: row count, and position and value of the first and last
+    # known value of each column.  Scalar aggregates keep this a hash
+    # aggregation with map-side combine.
     stats_aggs = [F.count(F.lit(1)).alias("_n")]
     for i, c in enumerate(cols):
-        known = _known(c, F.col(_RN))
-        stats_aggs += [F.max(known).alias(f"_last{i}"), F.min(known).alias(f"_first{i}")]
+        stats_aggs += [
+            F.max(known_pos(c)).alias(f"_lp{i}"),
+            F.max_by(c, known_pos(c)).alias(f"_lv{i}"),
+            F.min(known_pos(c)).alias(f"_fp{i}"),
+            F.min_by(c, known_pos(c)).alias(f"_fv{i}"),
+        ]
     stats = rows.groupBy(key, _CHUNK).agg(*stats_aggs)
 
-    before = (
-        Window.partitionBy(key).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    # Carry the nearest known value of earlier and later chunks, in global
+    # positions.  One row per chunk, so these windows are small.
+    before = Window.partitionBy(key).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     after = (
         Window.partitionBy(key)
         .orderBy(F.col(_CHUNK).desc())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     stats = stats.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    carry = [key, _CHUNK, "_offset"]
+    carried = [key, _CHUNK, "_offset"]
     for i in range(len(cols)):
-        last_g = F.struct(
-            (F.col("_offset") + F.col(f"_last{i}.p")).alias("p"), F.col(f"_last{i}.v").alias("v")
-        )
-        first_g = F.struct(
-            (F.col("_offset") + F.col(f"_first{i}.p")).alias("p"),
-            F.col(f"_first{i}.v").alias("v"),
-        )
-        stats = stats.withColumn(f"_lg{i}", F.when(F.col(f"_last{i}").isNotNull(), last_g))
-        stats = stats.withColumn(f"_fg{i}", F.when(F.col(f"_first{i}").isNotNull(), first_g))
-    stats = stats.select(
-        *carry,
-        *[F.max(f"_lg{i}").over(before).alias(f"_in_prev{i}") for i in range(len(cols))],
-        *[F.min(f"_fg{i}").over(after).alias(f"_in_next{i}") for i in range(len(cols))],
-    )
+        carried += [
+            F.last(F.col("_offset") + F.col(f"_lp{i}"), ignorenulls=True).over(before)
+            .alias(f"_pp{i}"),
+            F.last(F.col(f"_lv{i}"), ignorenulls=True).over(before).alias(f"_pv{i}"),
+            F.last(F.col("_offset") + F.col(f"_fp{i}"), ignorenulls=True).over(after)
+            .alias(f"_np{i}"),
+            F.last(F.col(f"_fv{i}"), ignorenulls=True).over(after).alias(f"_nv{i}"),
+        ]
+    stats = stats.select(*carried)
 
     joined = rows.join(stats, [key, _CHUNK], "inner")
     running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -94,15 +93,17 @@ def interpolate_by_position(
     pos = F.col("_offset") + F.col(_RN)
     filled = {}
     for i, c in enumerate(cols):
-        known = _known(c, pos)
-        prev = F.coalesce(F.max(known).over(running), F.col(f"_in_prev{i}"))
-        nxt = F.coalesce(F.min(known).over(running_desc), F.col(f"_in_next{i}"))
-        p0, v0, p1, v1 = prev["p"], prev["v"], nxt["p"], nxt["v"]
+        p0 = F.coalesce(F.last(F.col("_offset") + known_pos(c), True).over(running),
+                        F.col(f"_pp{i}"))
+        v0 = F.coalesce(F.last(c, True).over(running), F.col(f"_pv{i}"))
+        p1 = F.coalesce(F.last(F.col("_offset") + known_pos(c), True).over(running_desc),
+                        F.col(f"_np{i}"))
+        v1 = F.coalesce(F.last(c, True).over(running_desc), F.col(f"_nv{i}"))
         between = v0 + (v1 - v0) * (pos - p0).cast("double") / (p1 - p0).cast("double")
         filled[c] = (
             F.when(F.col(c).isNotNull(), F.col(c))
-            .when(prev.isNotNull() & nxt.isNotNull(), between)
-            .when(prev.isNotNull(), v0)
+            .when(p0.isNotNull() & p1.isNotNull(), between)
+            .when(p0.isNotNull(), v0)
             .otherwise(v1)
         )
     return joined.select(*[filled[c].alias(c) if c in filled else F.col(c) for c in out_cols])

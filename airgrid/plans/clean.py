@@ -152,3 +152,52 @@ def cleaning_report(run: CleaningRun) -> DataFrame:
         gaps,
     ]
     return reduce(DataFrame.unionByName, parts).where(F.col("n") > 0)
+
+
+def _clean_sql(parsed_sql: str) -> str:
+    """DuckDB statement of the whole cleaning over typed rows (city,
+    timestamp, measures, ``_ord`` arrival order)."""
+    measures = ", ".join(spec.MEASURES)
+    content = f"city, timestamp, {measures}"
+    clamp = ", ".join(
+        f"{cleaning._clamp_sql(m)} AS {m}" for m in spec.MEASURES
+    )
+    raise_pm10 = ", ".join(
+        "CASE WHEN pm10 < pm2_5 THEN pm2_5 ELSE pm10 END AS pm10" if m == "pm10" else m
+        for m in spec.MEASURES
+    )
+    fill = ", ".join(f"coalesce(i1.{m}, med.{m}) AS {m}" for m in spec.MEASURES)
+    meds = ", ".join(f"median({m}) AS {m}" for m in spec.MEASURES)
+    interp1 = timeseries._series_sql("dd", spec.MEASURES)
+    return f"""
+WITH p AS ({parsed_sql}),
+firsts AS (SELECT {content}, min(_ord) AS _ord FROM p
+           WHERE city IS NOT NULL AND timestamp IS NOT NULL GROUP BY ALL),
+dd AS (SELECT {content} FROM (SELECT *, row_number() OVER (PARTITION BY city, timestamp
+                                                          ORDER BY _ord DESC) AS rk FROM firsts)
+       WHERE rk = 1),
+i1 AS ({interp1}),
+med AS (SELECT {meds} FROM i1),
+f AS (SELECT i1.city, i1.timestamp, {fill} FROM i1, med),
+r AS (SELECT city, timestamp, {raise_pm10} FROM (SELECT city, timestamp, {clamp} FROM f)),
+bounds AS (SELECT city, min(timestamp) AS t0, max(timestamp) AS t1 FROM r GROUP BY city),
+sp AS (SELECT city, unnest(generate_series(t0, t1, INTERVAL 1 HOUR)) AS timestamp FROM bounds),
+miss AS (SELECT sp.* FROM sp ANTI JOIN r USING (city, timestamp)),
+g AS (SELECT * FROM r UNION ALL BY NAME SELECT * FROM miss)
+{timeseries._series_sql("g", spec.MEASURES)}
+"""
+
+
+CLEAN_READINGS_SQL = _clean_sql(
+    f"SELECT *, _seq AS _ord FROM ({cleaning.PARSE_RAW_READINGS_SQL})"
+)
+
+CLEAN_THEN_WORST_DAY_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL}),
+daily AS (SELECT city, CAST(timestamp AS DATE) AS reading_date, avg(pm2_5) AS m
+          FROM clean GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY city ORDER BY m DESC NULLS LAST,
+                                        reading_date) AS rk FROM daily)
+SELECT city, reading_date, round_even(round(m * 100, 6), 0) / 100 AS daily_pm25
+FROM ranked WHERE rk = 1
+"""
