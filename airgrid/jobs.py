@@ -264,3 +264,69 @@ def feed_alignment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def plan_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.plan_requests(read_table(spark, tables_dir, "locations")).drop("endpoint")
+
+
+# Publishing, merging and resuming.
+
+def stage_raw_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from airgrid.plans import combined
+
+    return combined.stage_raw_sources(
+        _raw(spark, tables_dir), read_table(spark, tables_dir, "partner_uploads"),
+        scratch_folder(spark, "staging"),
+    )
+
+
+def clean_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from airgrid.plans import combined
+
+    return combined.clean_all_sources(
+        _raw(spark, tables_dir), read_table(spark, tables_dir, "partner_uploads"),
+        _aliases(spark, tables_dir), scratch_folder(spark, "staging"),
+    )
+
+
+def publish_clean_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish to the catalog and a CSV export under the shared folder.
+
+    No database URL is configured for this job, so the database copy is not
+    written; ``plans.publish.publish_clean_readings`` writes it when given one.
+    """
+    from airgrid.plans import publish
+    from airgrid.sources.scratch import checkpoint_root
+
+    root = checkpoint_root(spark)
+    clean = clean_readings(spark, tables_dir)
+    return publish.publish_clean_readings(
+        clean,
+        csv_path=f"{root}/airgrid/exports/clean_air_weather_csv",
+        database_location=f"{root}/airgrid/warehouse/{publish.DATABASE}.db",
+    )
+
+
+def upsert_hourly_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the cleaned landing table into a copy of the published hourly table."""
+    from airgrid.plans import publish
+
+    target = scratch_folder(spark, "hourly")
+    publish.write_partitioned(_hourly(spark, tables_dir), target)
+    return publish.merge_by_key(clean_readings(spark, tables_dir), target)
+
+
+def resume_cleaning_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commit every landed file in order, republishing after each, and return
+    the final table."""
+    from airgrid.plans import resume
+
+    state = scratch_folder(spark, "resume")
+    resume.resume_cleaning(_raw(spark, tables_dir), _aliases(spark, tables_dir), state)
+    return resume.published_clean(spark, state)
+
+
+def refresh_from_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from airgrid.plans import refresh
+
+    return refresh.refresh_from_feeds(
+        read_table(spark, tables_dir, "feed_payloads"), _aliases(spark, tables_dir),
+        scratch_folder(spark, "feed-landing"),
+    )

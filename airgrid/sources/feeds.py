@@ -278,3 +278,94 @@ def fetch_payloads(
             })
 
     return planned.repartition(n, "url").mapInPandas(fetch, PAYLOAD_SCHEMA)
+
+
+# DuckDB statements of the feed rules over a view ``feed_payloads``, using
+# DuckDB's JSON functions; used to test the Spark plans.
+_NUM_TYPES = "('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE')"
+
+
+def _usable_sql(measures: list[str]) -> str:
+    return " AND ".join(
+        f"coalesce(json_type(j, '$.hourly.{m}') = 'ARRAY' AND json_array_length(j, '$.hourly.{m}') = n, false)"
+        for m in measures
+    )
+
+
+PARSED_BODIES_SQL = f"""
+SELECT fetch_id, run_id, city, feed, j, n, is_obj,
+       CASE WHEN is_obj AND json_type(j, '$.reason') = 'VARCHAR'
+            THEN json_extract_string(j, '$.reason') END AS reason,
+       is_obj AND coalesce(json_type(j, '$.hourly') = 'OBJECT', false)
+         AND coalesce(json_type(j, '$.hourly.time') = 'ARRAY', false)
+         AND CASE WHEN feed = 'weather' THEN {_usable_sql(spec.WEATHER_MEASURES)}
+                  WHEN feed = 'air_quality' THEN {_usable_sql(spec.AIR_MEASURES)}
+                  ELSE false END AS usable
+FROM (SELECT *, coalesce(json_type(j) = 'OBJECT', false) AS is_obj,
+             json_array_length(j, '$.hourly.time') AS n
+      FROM (SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS j FROM feed_payloads))
+"""
+
+
+def _hours_sql(feed: str, measures: list[str]) -> str:
+    vals = ", ".join(
+        f"CASE WHEN json_type(j, '$.hourly.{m}[' || p || ']') IN {_NUM_TYPES} "
+        f"THEN json_extract(j, '$.hourly.{m}[' || p || ']')::DOUBLE END AS {m}"
+        for m in measures
+    )
+    return f"""
+SELECT fetch_id, run_id, city, p::INTEGER AS position,
+       json_extract_string(j, '$.hourly.time[' || p || ']') AS time, {vals}
+FROM (SELECT * FROM ({PARSED_BODIES_SQL}) WHERE usable AND feed = '{feed}'), range(n::BIGINT) r(p)
+"""
+
+
+WEATHER_HOURS_SQL = _hours_sql("weather", spec.WEATHER_MEASURES)
+AIR_HOURS_SQL = _hours_sql("air_quality", spec.AIR_MEASURES)
+
+INGEST_FEEDS_SQL = f"""
+SELECT w.run_id, w.city, w.time AS timestamp, {", ".join(f"w.{m}" for m in spec.WEATHER_MEASURES)},
+       {", ".join(f"a.{m}" for m in spec.AIR_MEASURES)}
+FROM ({WEATHER_HOURS_SQL}) w JOIN ({AIR_HOURS_SQL}) a
+  ON a.run_id = w.run_id AND a.city = w.city AND a.time = w.time
+"""
+
+INGEST_REJECTIONS_SQL = f"""
+SELECT run_id, city,
+       coalesce(bool_or(usable) FILTER (WHERE feed = 'weather'), false) AS weather_ok,
+       coalesce(bool_or(usable) FILTER (WHERE feed = 'air_quality'), false) AS air_ok,
+       max(reason) FILTER (WHERE feed = 'weather') AS weather_reason,
+       max(reason) FILTER (WHERE feed = 'air_quality') AS air_reason
+FROM ({PARSED_BODIES_SQL}) GROUP BY run_id, city
+HAVING NOT (weather_ok AND air_ok)
+"""
+
+PAYLOAD_HOURS_SQL = " UNION ALL ".join(
+    f"""SELECT fetch_id, run_id, city, '{feed}' AS feed, position, time, variable, value
+FROM ({_hours_sql(feed, ms)}) UNPIVOT INCLUDE NULLS (value FOR variable IN ({", ".join(ms)}))"""
+    for feed, ms in spec.FEEDS.items()
+)
+
+FEED_ALIGNMENT_REPORT_SQL = f"""
+WITH w AS ({WEATHER_HOURS_SQL}), a AS ({AIR_HOURS_SQL}),
+sizes AS (SELECT run_id, city,
+                 max(n) FILTER (WHERE feed = 'weather') AS weather_hours,
+                 max(n) FILTER (WHERE feed = 'air_quality') AS air_hours
+          FROM ({PARSED_BODIES_SQL}) WHERE usable GROUP BY 1, 2)
+SELECT s.run_id, s.city, s.weather_hours::BIGINT AS weather_hours, s.air_hours::BIGINT AS air_hours,
+  (SELECT count(*) FROM w JOIN a ON a.run_id = w.run_id AND a.city = w.city AND a.time = w.time
+   WHERE w.run_id = s.run_id AND w.city = s.city)::BIGINT AS matched_hours,
+  (s.weather_hours - (SELECT count(*) FROM w WHERE w.run_id = s.run_id AND w.city = s.city
+     AND EXISTS (SELECT 1 FROM a WHERE a.run_id = w.run_id AND a.city = w.city AND a.time = w.time)))::BIGINT
+     AS dropped_weather_hours,
+  (s.air_hours - (SELECT count(*) FROM a WHERE a.run_id = s.run_id AND a.city = s.city
+     AND EXISTS (SELECT 1 FROM w WHERE w.run_id = a.run_id AND w.city = a.city AND w.time = a.time)))::BIGINT
+     AS dropped_air_hours
+FROM sizes s WHERE s.weather_hours IS NOT NULL AND s.air_hours IS NOT NULL
+"""
+
+PLAN_REQUESTS_SQL = f"""
+SELECT city, feed, lat AS latitude, lon AS longitude, variables, 30 AS past_days
+FROM locations, (VALUES ('weather', '{",".join(spec.WEATHER_MEASURES)}'),
+                        ('air_quality', '{",".join(spec.AIR_MEASURES)}')) f(feed, variables)
+"""
