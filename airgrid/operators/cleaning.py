@@ -271,14 +271,19 @@ FROM (SELECT raw_city, {_canon_sql('raw_city')} AS canon
 LEFT JOIN place_aliases a ON a.alias = canon
 """
 
-PARSE_RAW_READINGS_SQL = f"""
-SELECT _seq, coalesce(a.city, canon) AS city, ts AS timestamp, {", ".join(spec.MEASURES)}
-FROM (SELECT _seq, {_canon_sql('city')} AS canon, {_ts_sql('timestamp')}::TIMESTAMP AS ts,
+def parse_sql(source: str, seq: str = "_seq") -> str:
+    """DuckDB statement typing the text rows of ``source``, keeping ``seq``."""
+    return f"""
+SELECT {seq}, coalesce(a.city, canon) AS city, ts AS timestamp, {", ".join(spec.MEASURES)}
+FROM (SELECT {seq}, {_canon_sql('city')} AS canon, {_ts_sql('timestamp')}::TIMESTAMP AS ts,
              {", ".join(f"{_num_sql(m)} AS {m}" for m in spec.MEASURES)}
-      FROM raw_readings)
+      FROM {source})
 LEFT JOIN place_aliases a ON a.alias = canon
 """
 
+
+PARSE_RAW_READINGS_SQL = parse_sql("raw_readings")
+
 QUARANTINE_RAW_ROWS_SQL = f"""
 SELECT _seq, source_file, city AS city_text, timestamp AS timestamp_text,
        CASE WHEN ({_ts_sql('timestamp')}) IS NULL THEN 'bad_timestamp' ELSE 'missing_city' END AS reason

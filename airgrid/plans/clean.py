@@ -154,7 +154,7 @@ def cleaning_report(run: CleaningRun) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).where(F.col("n") > 0)
 
 
-def _clean_sql(parsed_sql: str) -> str:
+def clean_sql(parsed_sql: str) -> str:
     """DuckDB statement of the whole cleaning over typed rows (city,
     timestamp, measures, ``_ord`` arrival order)."""
     measures = ", ".join(spec.MEASURES)
@@ -188,7 +188,7 @@ g AS (SELECT * FROM r UNION ALL BY NAME SELECT * FROM miss)
 """
 
 
-CLEAN_READINGS_SQL = _clean_sql(
+CLEAN_READINGS_SQL = clean_sql(
     f"SELECT *, _seq AS _ord FROM ({cleaning.PARSE_RAW_READINGS_SQL})"
 )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airgrid.operators import cleaning
-from airgrid.plans.clean import CleaningRun, run_cleaning
+from airgrid.plans.clean import CleaningRun, clean_sql, run_cleaning
 
 
 def stage_raw_sources(raw: DataFrame, partner: DataFrame, path: str | None = None) -> DataFrame:
@@ -50,3 +50,14 @@ def clean_all_sources(raw: DataFrame, partner: DataFrame, aliases: DataFrame,
     """One clean hourly series per place from both sources; raises when a
     measure is null everywhere."""
     return clean_all_sources_run(raw, partner, aliases, staging_path).check().clean
+
+
+CLEAN_ALL_SOURCES_SQL = clean_sql(
+    cleaning.parse_sql(
+        "(SELECT *, CASE WHEN source = 'raw' THEN seq ELSE seq + "
+        "(SELECT coalesce(max(_seq), 0) FROM raw_readings) + 1 - "
+        "(SELECT coalesce(min(line_no), 0) FROM partner_uploads) END AS _ord "
+        f"FROM ({cleaning.STAGE_RAW_SOURCES_SQL}))",
+        "_ord",
+    )
+)

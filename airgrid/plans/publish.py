@@ -74,8 +74,11 @@ def merge_by_key(new: DataFrame, path: str, keys: list[str] | None = None) -> Da
     return read_partitioned(spark, path)
 
 
-UPSERT_SQL_TEMPLATE = """
-SELECT * FROM new_rows
+def upsert_sql(new_rows_sql: str) -> str:
+    """DuckDB statement of merging ``new_rows_sql`` into ``hourly_readings``."""
+    return f"""
+WITH n AS ({new_rows_sql})
+SELECT * FROM n
 UNION ALL
-SELECT h.* FROM hourly_readings h ANTI JOIN new_rows n USING (city, timestamp)
+SELECT h.* FROM hourly_readings h ANTI JOIN n USING (city, timestamp)
 """

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from airgrid import spec
 from airgrid.functions import parse_timestamp
 from airgrid.operators import cleaning
-from airgrid.plans.clean import CleaningRun, run_cleaning
+from airgrid.plans.clean import CleaningRun, clean_sql, run_cleaning
 from airgrid.sources import feeds, files
 
 LANDED_SCHEMA = T.StructType(
@@ -47,3 +47,15 @@ def refresh_run(payloads: DataFrame, aliases: DataFrame, raw_csv_path: str,
 def refresh_from_feeds(payloads: DataFrame, aliases: DataFrame, raw_csv_path: str) -> DataFrame:
     """The clean hourly table the feed bodies define; raises on a failed validation."""
     return refresh_run(payloads, aliases, raw_csv_path).check().clean
+
+
+# DuckDB statement of the refresh; positions stay below 10^4 in a feed body,
+# which the single-number arrival order of this test statement relies on.
+REFRESH_FROM_FEEDS_SQL = clean_sql(f"""
+SELECT w.run_id * 100000000 + w.position * 10000 + a.position AS _ord,
+       coalesce(pa.city, canon) AS city, {cleaning._ts_sql("w.time")}::TIMESTAMP AS timestamp,
+       {", ".join(f"w.{m}" for m in spec.WEATHER_MEASURES)}, {", ".join(f"a.{m}" for m in spec.AIR_MEASURES)}
+FROM (SELECT *, {cleaning._canon_sql("city")} AS canon FROM ({feeds.WEATHER_HOURS_SQL})) w
+JOIN ({feeds.AIR_HOURS_SQL}) a ON a.run_id = w.run_id AND a.city = w.city AND a.time = w.time
+LEFT JOIN place_aliases pa ON pa.alias = w.canon
+""")

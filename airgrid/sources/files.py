@@ -42,10 +42,18 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None
 
 
 def publish_table(df: DataFrame, database: str, table: str, location: str | None = None) -> str:
-    """Create the catalog namespace if missing and replace ``database.table``."""
+    """Create the catalog namespace if missing and replace ``database.table``.
+
+    With a ``location`` the table is external, stored at ``location/table``,
+    so a catalog that does not remember it across sessions can still replace
+    it.
+    """
     spark = df.sparkSession
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
     name = f"`{database}`.`{table}`"
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    writer = df.write.mode("overwrite").format("parquet")
+    if location:
+        writer = writer.option("path", f"{location.rstrip('/')}/{table}")
+    writer.saveAsTable(name)
     return name
