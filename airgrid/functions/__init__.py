@@ -2,7 +2,16 @@
 
 from airgrid.functions.calendar import day_number, day_type, reading_date, time_of_day, time_period
 from airgrid.functions.heat import heat_index_c, heat_stress
-from airgrid.functions.parsing import finite, parse_number, parse_timestamp, strip_white_space
+from airgrid.functions.parsing import (
+    finite,
+    number_core,
+    number_from_core,
+    parse_number,
+    parse_timestamp,
+    strip_white_space,
+    timestamp_core,
+    timestamp_from_core,
+)
 from airgrid.functions.rounding import round2
 from airgrid.functions.text import (
     collapse_white_space,
@@ -20,6 +29,8 @@ __all__ = [
     "heat_stress",
     "normalize_header",
     "normalize_text",
+    "number_core",
+    "number_from_core",
     "parse_number",
     "parse_timestamp",
     "reading_date",
@@ -27,5 +38,7 @@ __all__ = [
     "strip_white_space",
     "time_of_day",
     "time_period",
+    "timestamp_core",
+    "timestamp_from_core",
     "title_case",
 ]

@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airgrid import spec
-from airgrid.functions import normalize_header, normalize_text, parse_number, parse_timestamp
+from airgrid.functions import (
+    normalize_header,
+    normalize_text,
+    number_core,
+    number_from_core,
+    parse_timestamp,
+    timestamp_core,
+    timestamp_from_core,
+)
 from airgrid.operators.joins import lookup_join
 
 
@@ -52,14 +60,23 @@ def parse_readings(raw: DataFrame, aliases: DataFrame, keep: list[str] | None =
     """Typed readings: canonical city, zone-less timestamp, nine doubles.
 
     Nothing is dropped.  ``keep`` lists extra raw columns to carry along.
+    The accepted text of each value is extracted in one projection and cast
+    in the next, so every regular expression runs once per value.
     """
     keep = keep or []
-    typed = raw.select(
+    cores = raw.select(
         F.col(seq),
         *[F.col(k) for k in keep],
         F.col("city"),
-        parse_timestamp(F.col("timestamp")).alias("timestamp"),
-        *[parse_number(F.col(m)).alias(m) for m in spec.MEASURES],
+        timestamp_core(F.col("timestamp")).alias("timestamp"),
+        *[number_core(F.col(m)).alias(m) for m in spec.MEASURES],
+    )
+    typed = cores.select(
+        F.col(seq),
+        *[F.col(k) for k in keep],
+        F.col("city"),
+        timestamp_from_core(F.col("timestamp")).alias("timestamp"),
+        *[number_from_core(F.col(m)).alias(m) for m in spec.MEASURES],
     )
     return canonical_city(typed, aliases, "city", "city").select(
         seq, "city", "timestamp", *spec.MEASURES, *keep
