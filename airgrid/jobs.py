@@ -330,3 +330,34 @@ def refresh_from_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "feed_payloads"), _aliases(spark, tables_dir),
         scratch_folder(spark, "feed-landing"),
     )
+
+
+# Streams over the landed tables.
+
+def stream_ingest_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from airgrid.sources.tables import table_path
+    from airgrid.streaming import feeds as feed_stream
+
+    return feed_stream.stream_ingest_feeds(
+        spark, table_path(tables_dir, "feed_payloads"), scratch_folder(spark, "feed-stream")
+    )
+
+
+def stream_latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from airgrid.sources.tables import table_path
+    from airgrid.streaming import readings
+
+    return readings.stream_latest_readings(
+        spark, table_path(tables_dir, "raw_readings"), _aliases(spark, tables_dir),
+        scratch_folder(spark, "latest-stream"),
+    )
+
+
+def stream_daily_pm25(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from airgrid.sources.tables import table_path
+    from airgrid.streaming import readings
+
+    return readings.stream_daily_pm25(
+        spark, table_path(tables_dir, "raw_readings"), _aliases(spark, tables_dir),
+        scratch_folder(spark, "daily-stream"),
+    )
