@@ -28,31 +28,41 @@ def _alias_table(aliases: DataFrame) -> DataFrame:
     return aliases.select(F.col("alias").alias("_canon"), F.col("city").alias("_alias_city"))
 
 
+def spelling_map(texts: DataFrame, aliases: DataFrame, text_col: str = "city") -> DataFrame:
+    """Canonical name of each distinct spelling in ``text_col``: (_spelling, _canonical).
+
+    Spellings are deduplicated first (a partial aggregation), so the text
+    functions and the alias lookup run once per spelling, not once per line.
+    """
+    spellings = texts.select(F.col(text_col).alias("_spelling")).where(
+        F.col("_spelling").isNotNull()).distinct()
+    staged = spellings.withColumn("_canon", normalize_text(F.col("_spelling")))
+    joined = lookup_join(staged, _alias_table(aliases), "_canon", "left")
+    return joined.select("_spelling", F.coalesce("_alias_city", "_canon").alias("_canonical"))
+
+
 def canonical_city(df: DataFrame, aliases: DataFrame, text_col: str = "city",
                    out_col: str = "city") -> DataFrame:
     """Add ``out_col``: the normalised spelling of ``text_col``, old names replaced.
 
+    The distinct spellings are normalised once and joined back; the map has
+    one row per spelling, so it is broadcast when its counted size allows.
     Columns of ``df`` keep their order; ``out_col`` replaces ``text_col`` in
     place when they share a name, else it is appended.
     """
     cols = df.columns
-    staged = df.withColumn("_canon", normalize_text(F.col(text_col)))
-    joined = lookup_join(staged, _alias_table(aliases), "_canon", "left")
-    city = F.coalesce(F.col("_alias_city"), F.col("_canon")).alias(out_col)
+    mapping = spelling_map(df, aliases, text_col)
+    joined = lookup_join(df, mapping, df[text_col] == mapping["_spelling"], "left")
+    city = F.col("_canonical").alias(out_col)
     if out_col in cols:
-        return joined.select(*[city if c == out_col else F.col(c) for c in cols])
-    return joined.select(*[F.col(c) for c in cols], city)
+        return joined.select(*[city if c == out_col else df[c] for c in cols])
+    return joined.select(*[df[c] for c in cols], city)
 
 
 def normalize_city_names(raw: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Canonical place name of every distinct raw spelling.
-
-    Spellings are deduplicated first (a partial aggregation), so the text
-    functions and the alias lookup run once per spelling, not once per line.
-    """
-    spellings = raw.select(F.col("city").alias("raw_city")).where(F.col("raw_city").isNotNull())
-    spellings = spellings.distinct()
-    return canonical_city(spellings, aliases, "raw_city", "city")
+    """Canonical place name of every distinct raw spelling."""
+    return spelling_map(raw, aliases, "city").select(
+        F.col("_spelling").alias("raw_city"), F.col("_canonical").alias("city"))
 
 
 def parse_readings(raw: DataFrame, aliases: DataFrame, keep: list[str] | None = None,

@@ -13,8 +13,8 @@ values.  ``exact_order_stats`` finds the k-th smallest values without that:
 
 Each round is one or two aggregation jobs over the table and shrinks the
 bracket by roughly the sketch accuracy, so a few rounds suffice at any size.
-Only bracket bounds and at most ``max_candidates`` (value, count) pairs per
-target reach the driver.
+The final read is a window over at most ``max_candidates`` value counts per
+target; only bracket bounds and one value per target reach the driver.
 """
 
 from __future__ import annotations
@@ -22,13 +22,13 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airgrid import spec
 
 DEFAULT_ACCURACY = 10_000
-DEFAULT_MAX_CANDIDATES = 50_000
+DEFAULT_MAX_CANDIDATES = 1_000_000
 
 
 @dataclass
@@ -87,29 +87,37 @@ def exact_order_stats(
 
 
 def _resolve(df: DataFrame, searches: list[_Search]) -> None:
-    """Read the target rank off the value counts inside each bracket."""
+    """Read each target rank off the value counts inside its bracket.
+
+    The counts per distinct value are summed cumulatively in a window per
+    search (at most ``max_candidates`` rows each), and only the value at the
+    target rank comes back to the driver.
+    """
     tagged = F.array(
         *[
             F.when(s.in_bracket(), F.struct(F.lit(i).alias("sid"), F.col(s.col).cast("double").alias("v")))
             for i, s in enumerate(searches)
         ]
     )
-    pairs = (
+    targets = df.sparkSession.createDataFrame(
+        [(i, s.rank - s.below) for i, s in enumerate(searches)], "sid int, want long"
+    )
+    counts = (
         df.select(F.explode(F.array_compact(tagged)).alias("t"))
-        .groupBy("t.sid", "t.v")
+        .groupBy(F.col("t.sid").alias("sid"), F.col("t.v").alias("v"))
         .agg(F.count(F.lit(1)).alias("n"))
+    )
+    upto = Window.partitionBy("sid").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    found = (
+        counts.withColumn("seen", F.sum("n").over(upto))
+        .join(F.broadcast(targets), "sid")
+        .where((F.col("seen") > F.col("want")) & (F.col("seen") - F.col("n") <= F.col("want")))
+        .select("sid", "v")
         .collect()
     )
-    by_search: dict[int, list[tuple[float, int]]] = {}
-    for row in pairs:
-        by_search.setdefault(row["sid"], []).append((row["v"], row["n"]))
+    values = {r["sid"]: r["v"] for r in found}
     for i, s in enumerate(searches):
-        seen = s.below
-        for v, n in sorted(by_search.get(i, [])):
-            seen += n
-            if seen > s.rank:
-                s.value = v
-                break
+        s.value = values.get(i)
         s.done = True
 
 

@@ -11,9 +11,10 @@ Steps, in an order that changes the result if altered:
 6. insert missing grid hours and interpolate again;
 7. fail if a measure is still null (it was null everywhere).
 
-The interpolated table of step 3 is checkpointed to shared storage: the
-median of step 4 reads it several times, and it is the base of both the
-clean table and the cleaning report.
+The deduplicated table of step 2 and the interpolated table of step 3 are
+written once to shared storage: interpolation reads its input twice, the
+median of step 4 reads the interpolated table several times, and that table
+is the base of both the clean table and the cleaning report.
 """
 
 from __future__ import annotations
@@ -71,10 +72,13 @@ def run_cleaning(
     a mergeable sketch.
     """
     deduped = cleaning.dedupe_readings(parsed, order).withColumn(_MASK, _null_mask())
+    # The deduplicated table (one row per place and hour) is written once:
+    # interpolation reads it twice, and re-reading it beats re-parsing raw lines.
+    deduped = materialize(deduped, "deduped")
     interpolated = timeseries.interpolate_by_position(
         deduped, spec.KEY, spec.TIME, spec.MEASURES, chunk_days
     )
-    interpolated = materialize(interpolated)
+    interpolated = materialize(interpolated, "interpolated")
     if median == "exact":
         medians = quantiles.exact_medians(interpolated, spec.MEASURES)
         filled = quantiles.fill_with(interpolated, medians)

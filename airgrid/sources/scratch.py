@@ -41,11 +41,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/airgrid/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint.
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Cut the lineage of ``df`` by writing it as a Parquet table in the shared
+    checkpoint folder and reading it back.
 
     Used before a result is read by several later actions, so the upstream
-    plan runs once and a lost executor does not force recomputing it.
+    plan runs exactly once (a reliable RDD checkpoint would compute it twice)
+    and a lost executor does not force recomputing it.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_folder(spark, label)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
