@@ -372,3 +372,9 @@ SELECT DISTINCT n.city, l.city IS NOT NULL AS in_locations
 FROM ({NORMALIZE_CITY_NAMES_SQL}) n LEFT JOIN locations l ON l.city = n.city
 WHERE n.city IS NOT NULL
 """
+
+NORMALIZE_COLUMNS_SQL = """
+SELECT ordinal_position::INTEGER AS position, column_name AS original,
+       replace(lower(trim(column_name)), ' ', '_') AS normalized
+FROM information_schema.columns WHERE table_name = 'partner_uploads'
+"""

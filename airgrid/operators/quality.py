@@ -146,3 +146,13 @@ COLUMN_PROFILE_SQL = " UNION ALL ".join(
     for c, t in [("_seq", "bigint"), ("source_file", "string"), ("ingested_at", "timestamp_ntz")]
     + [(c, "string") for c in spec.RAW_TEXT_COLUMNS]
 )
+
+
+def table_shape_sql(tables: list[str]) -> str:
+    """DuckDB statement of ``table_shape`` over views named as the tables."""
+    return " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t})::BIGINT AS row_count, "
+        f"(SELECT count(*) FROM information_schema.columns WHERE table_name = '{t}')::INTEGER "
+        f"AS column_count"
+        for t in tables
+    )

@@ -158,29 +158,26 @@ def cleaning_report(run: CleaningRun) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).where(F.col("n") > 0)
 
 
-def clean_sql(parsed_sql: str) -> str:
-    """DuckDB statement of the whole cleaning over typed rows (city,
-    timestamp, measures, ``_ord`` arrival order)."""
+def _cleaning_ctes(parsed_sql: str) -> str:
+    """DuckDB CTEs of the cleaning steps over typed rows (city, timestamp,
+    measures, ``_ord`` arrival order): p, u, firsts, dd, i1, med, f, r, miss, g."""
     measures = ", ".join(spec.MEASURES)
     content = f"city, timestamp, {measures}"
-    clamp = ", ".join(
-        f"{cleaning._clamp_sql(m)} AS {m}" for m in spec.MEASURES
-    )
+    clamp = ", ".join(f"{cleaning._clamp_sql(m)} AS {m}" for m in spec.MEASURES)
     raise_pm10 = ", ".join(
         "CASE WHEN pm10 < pm2_5 THEN pm2_5 ELSE pm10 END AS pm10" if m == "pm10" else m
         for m in spec.MEASURES
     )
     fill = ", ".join(f"coalesce(i1.{m}, med.{m}) AS {m}" for m in spec.MEASURES)
     meds = ", ".join(f"median({m}) AS {m}" for m in spec.MEASURES)
-    interp1 = timeseries._series_sql("dd", spec.MEASURES)
     return f"""
 WITH p AS ({parsed_sql}),
-firsts AS (SELECT {content}, min(_ord) AS _ord FROM p
-           WHERE city IS NOT NULL AND timestamp IS NOT NULL GROUP BY ALL),
+u AS (SELECT * FROM p WHERE city IS NOT NULL AND timestamp IS NOT NULL),
+firsts AS (SELECT {content}, min(_ord) AS _ord FROM u GROUP BY ALL),
 dd AS (SELECT {content} FROM (SELECT *, row_number() OVER (PARTITION BY city, timestamp
                                                           ORDER BY _ord DESC) AS rk FROM firsts)
        WHERE rk = 1),
-i1 AS ({interp1}),
+i1 AS ({timeseries._series_sql("dd", spec.MEASURES)}),
 med AS (SELECT {meds} FROM i1),
 f AS (SELECT i1.city, i1.timestamp, {fill} FROM i1, med),
 r AS (SELECT city, timestamp, {raise_pm10} FROM (SELECT city, timestamp, {clamp} FROM f)),
@@ -188,14 +185,53 @@ bounds AS (SELECT city, min(timestamp) AS t0, max(timestamp) AS t1 FROM r GROUP
 sp AS (SELECT city, unnest(generate_series(t0, t1, INTERVAL 1 HOUR)) AS timestamp FROM bounds),
 miss AS (SELECT sp.* FROM sp ANTI JOIN r USING (city, timestamp)),
 g AS (SELECT * FROM r UNION ALL BY NAME SELECT * FROM miss)
-{timeseries._series_sql("g", spec.MEASURES)}
 """
 
 
+def clean_sql(parsed_sql: str) -> str:
+    """DuckDB statement of the whole cleaning over typed rows (city,
+    timestamp, measures, ``_ord`` arrival order)."""
+    return _cleaning_ctes(parsed_sql) + timeseries._series_sql("g", spec.MEASURES)
+
+
+def cleaning_report_sql(parsed_sql: str) -> str:
+    """DuckDB statement of the cleaning report over the same typed rows."""
+    def out_of_range(m):
+        if m in spec.RANGES:
+            lo, hi = spec.RANGES[m]
+            return f"{m} < {lo} OR {m} > {hi}"
+        return f"{m} < 0"
+
+    parts = [
+        "SELECT 'bad_timestamp' AS step, '*' AS subject, count(*) FILTER (WHERE timestamp IS NULL) AS n FROM p",
+        "SELECT 'missing_city', '*', count(*) FILTER (WHERE timestamp IS NOT NULL AND city IS NULL) FROM p",
+        "SELECT 'exact_duplicate', '*', (SELECT count(*) FROM u) - (SELECT count(*) FROM firsts)",
+        "SELECT 'key_duplicate', '*', (SELECT count(*) FROM firsts) - (SELECT count(*) FROM dd)",
+    ]
+    parts += [f"SELECT 'missing_value', '{m}', count(*) FILTER (WHERE {m} IS NULL) FROM dd"
+              for m in spec.MEASURES]
+    parts += [f"SELECT 'median_filled', '{m}', count(*) FILTER (WHERE {m} IS NULL) FROM i1"
+              for m in spec.MEASURES]
+    parts += [f"SELECT 'clipped', '{m}', count(*) FILTER (WHERE {out_of_range(m)}) FROM f"
+              for m in spec.MEASURES]
+    parts.append(
+        "SELECT 'pm10_raised', 'pm10', count(*) FILTER (WHERE "
+        f"{cleaning._clamp_sql('pm10')} < {cleaning._clamp_sql('pm2_5')}) FROM f"
+    )
+    parts.append("SELECT 'gap_hours', city, count(*) FROM miss GROUP BY city")
+    union = " UNION ALL ".join(parts)
+    return (_cleaning_ctes(parsed_sql)
+            + f"SELECT step, subject, n::BIGINT AS n FROM ({union}) WHERE n > 0")
+
+
 CLEAN_READINGS_SQL = clean_sql(
     f"SELECT *, _seq AS _ord FROM ({cleaning.PARSE_RAW_READINGS_SQL})"
 )
 
+CLEANING_REPORT_SQL = cleaning_report_sql(
+    f"SELECT *, _seq AS _ord FROM ({cleaning.PARSE_RAW_READINGS_SQL})"
+)
+
 CLEAN_THEN_WORST_DAY_SQL = f"""
 WITH clean AS ({CLEAN_READINGS_SQL}),
 daily AS (SELECT city, CAST(timestamp AS DATE) AS reading_date, avg(pm2_5) AS m
