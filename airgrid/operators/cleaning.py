@@ -22,6 +22,8 @@ from airgrid.functions import (
     timestamp_from_core,
 )
 from airgrid.operators.joins import lookup_join
+from airgrid.sources.scratch import materialize
+from airgrid.sources.tables import spread
 
 
 def _alias_table(aliases: DataFrame) -> DataFrame:
@@ -51,7 +53,8 @@ def canonical_city(df: DataFrame, aliases: DataFrame, text_col: str = "city",
     place when they share a name, else it is appended.
     """
     cols = df.columns
-    mapping = spelling_map(df, aliases, text_col)
+    # Written once: the map is counted, then broadcast or joined.
+    mapping = materialize(spelling_map(df, aliases, text_col), "spellings")
     joined = lookup_join(df, mapping, df[text_col] == mapping["_spelling"], "left")
     city = F.col("_canonical").alias(out_col)
     if out_col in cols:
@@ -74,7 +77,7 @@ def parse_readings(raw: DataFrame, aliases: DataFrame, keep: list[str] | None =
     in the next, so every regular expression runs once per value.
     """
     keep = keep or []
-    cores = raw.select(
+    cores = spread(raw).select(
         F.col(seq),
         *[F.col(k) for k in keep],
         F.col("city"),

@@ -89,28 +89,35 @@ def exact_order_stats(
 def _resolve(df: DataFrame, searches: list[_Search]) -> None:
     """Read each target rank off the value counts inside its bracket.
 
-    The counts per distinct value are summed cumulatively in a window per
-    search (at most ``max_candidates`` rows each), and only the value at the
-    target rank comes back to the driver.
+    Searches over the same column and bracket share one set of value counts.
+    The counts are summed cumulatively in a window per bracket (at most
+    ``max_candidates`` rows each), and only the value at each target rank
+    comes back to the driver.
     """
+    brackets: dict[tuple, int] = {}
+    for s in searches:
+        brackets.setdefault((s.col, s.low, s.high), len(brackets))
+    first = {b: next(s for s in searches if (s.col, s.low, s.high) == key)
+             for key, b in brackets.items()}
     tagged = F.array(
         *[
-            F.when(s.in_bracket(), F.struct(F.lit(i).alias("sid"), F.col(s.col).cast("double").alias("v")))
-            for i, s in enumerate(searches)
+            F.when(s.in_bracket(), F.struct(F.lit(b).alias("bid"), F.col(s.col).cast("double").alias("v")))
+            for b, s in first.items()
         ]
     )
     targets = df.sparkSession.createDataFrame(
-        [(i, s.rank - s.below) for i, s in enumerate(searches)], "sid int, want long"
+        [(i, brackets[(s.col, s.low, s.high)], s.rank - s.below) for i, s in enumerate(searches)],
+        "sid int, bid int, want long",
     )
     counts = (
         df.select(F.explode(F.array_compact(tagged)).alias("t"))
-        .groupBy(F.col("t.sid").alias("sid"), F.col("t.v").alias("v"))
+        .groupBy(F.col("t.bid").alias("bid"), F.col("t.v").alias("v"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    upto = Window.partitionBy("sid").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    upto = Window.partitionBy("bid").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     found = (
         counts.withColumn("seen", F.sum("n").over(upto))
-        .join(F.broadcast(targets), "sid")
+        .join(F.broadcast(targets), "bid")
         .where((F.col("seen") > F.col("want")) & (F.col("seen") - F.col("n") <= F.col("want")))
         .select("sid", "v")
         .collect()

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from airgrid import spec
 from airgrid.functions import day_number
+from airgrid.sources.scratch import materialize
 
 DEFAULT_CHUNK_DAYS = 7
 _CHUNK = "_chunk"
@@ -189,8 +190,13 @@ def fill_missing_hours(
     cols: list[str] | None = None,
     chunk_days: int = DEFAULT_CHUNK_DAYS,
 ) -> DataFrame:
-    """Complete each series: insert missing hours, then interpolate every measure."""
-    return interpolate_by_position(insert_missing_hours(df, key, time), key, time, cols, chunk_days)
+    """Complete each series: insert missing hours, then interpolate every measure.
+
+    The combined table is written once first: interpolation reads its input
+    twice, and re-reading it beats recomputing the grid and its anti-join.
+    """
+    combined = materialize(insert_missing_hours(df, key, time), "with-missing-hours")
+    return interpolate_by_position(combined, key, time, cols, chunk_days)
 
 
 FILL_MISSING_HOURS_SQL = _series_sql(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airgrid import spec
+from airgrid.sources.tables import spread
 
 _NUMERIC = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
@@ -39,7 +40,7 @@ def parse_bodies(payloads: DataFrame) -> DataFrame:
     the same length.  ``reason`` is the body's string member ``reason``.
     """
     v = F.try_parse_json(F.col("body"))
-    staged = payloads.select(
+    staged = spread(payloads).select(
         "fetch_id", "run_id", "city", "feed", "requested_at", v.alias("_v")
     )
     is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))

@@ -24,3 +24,17 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One landed table; Parquet keeps pushdown and column pruning."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over the cluster's cores when it has fewer partitions.
+
+    Used before CPU-heavy per-row work such as parsing text.  A large input
+    already has many file splits and passes through unchanged; an input with
+    few splits (one large row group, say) is redistributed round-robin so
+    every core parses a share.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
