@@ -67,7 +67,8 @@ def merge_by_key(new: DataFrame, path: str, keys: list[str] | None = None) -> Da
     dates = incoming.select(PARTITION).distinct()
     current = spark.read.parquet(path)
     touched = current.join(dates, PARTITION, "left_semi")
-    kept = touched.join(incoming.select(*keys), keys, "left_anti")
+    # Copies of one key in the published table collapse to one row.
+    kept = touched.join(incoming.select(*keys), keys, "left_anti").dropDuplicates(keys)
     merged = materialize(kept.unionByName(incoming))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION).parquet(path))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 # Tables the package reads, each stored as <folder>/<name>.parquet.
 TABLES = [
@@ -38,3 +39,23 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+LOCATION_SCHEMA = T.StructType(
+    [
+        T.StructField("city", T.StringType()),
+        T.StructField("lat", T.DoubleType()),
+        T.StructField("lon", T.DoubleType()),
+    ]
+)
+
+
+def locations_frame(spark: SparkSession, places: dict[str, tuple[float, float]]) -> DataFrame:
+    """A locations table (city, lat, lon) from a mapping of name to coordinates."""
+    rows = [(name, float(lat), float(lon)) for name, (lat, lon) in places.items()]
+    return spark.createDataFrame(rows, LOCATION_SCHEMA)
+
+
+def alias_frame(spark: SparkSession, aliases: dict[str, str]) -> DataFrame:
+    """An alias table (alias, city) from a mapping of old name to canonical name."""
+    return spark.createDataFrame(list(aliases.items()), "alias string, city string")

@@ -149,3 +149,44 @@ def test_exact_quantiles_match_sorting(spark):
     assert q["x"] == [1.75, 2.5, 3.25]
     empty = spark.createDataFrame([(None,)], "x double")
     assert quantiles.exact_medians(empty, ["x"]) == {"x": None}
+
+
+def test_default_aliases_replace_old_names(spark):
+    from airgrid.sources.tables import alias_frame
+
+    raw = spark.createDataFrame([(" bOMBAY ",), ("calcutta",), ("Delhi",), (None,)], "city string")
+    got = {r["raw_city"]: r["city"] for r in
+           cleaning.normalize_city_names(raw, alias_frame(spark, spec.DEFAULT_ALIASES)).collect()}
+    assert got == {" bOMBAY ": "Mumbai", "calcutta": "Kolkata", "Delhi": "Delhi"}
+
+
+def test_feed_pair_rules(spark):
+    """Made-up feed bodies for the test: one good pair, one failed air body,
+    one ragged weather body and one cut-off body."""
+    import json
+
+    from airgrid.sources import feeds
+
+    def body(feed, times, n=None):
+        hourly = {"time": times}
+        for m in spec.FEEDS[feed]:
+            hourly[m] = [1.5] * (n if n is not None else len(times))
+        return json.dumps({"hourly": hourly})
+
+    rows = [
+        (1, 1, "A", "weather", body("weather", ["t0", "t1"])),
+        (2, 1, "A", "air_quality", body("air_quality", ["t1", "t2"])),
+        (3, 1, "B", "weather", body("weather", ["t0"])),
+        (4, 1, "B", "air_quality", json.dumps({"error": True, "reason": "busy"})),
+        (5, 1, "C", "weather", body("weather", ["t0", "t1", "t2"], n=2)),
+        (6, 1, "C", "air_quality", '{"hourly": {"time": ['),
+    ]
+    df = spark.createDataFrame(
+        [(f, r, c, feed, dt.datetime(2025, 6, 1), b) for f, r, c, feed, b in rows],
+        feeds.PAYLOAD_SCHEMA)
+    parsed = feeds.parse_bodies(df)
+    got = feeds.ingest_feeds(parsed).collect()
+    assert [(r["city"], r["timestamp"]) for r in got] == [("A", "t1")]
+    rej = {r["city"]: (r["weather_ok"], r["air_ok"], r["air_reason"])
+           for r in feeds.ingest_rejections(parsed).collect()}
+    assert rej == {"B": (True, False, "busy"), "C": (False, False, None)}
