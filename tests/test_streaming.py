@@ -73,3 +73,60 @@ def test_daily_stream_matches_batch_of_on_time_lines(spark, scratch):
     want = readings.daily_pm25(cleaning.dedupe_readings(on_time)).select(
         "city", "reading_date", "avg_pm25", "n_readings")
     same(got, want)
+
+
+def test_replayed_batches_neither_lose_nor_repeat_rows(spark, scratch):
+    """A batch id run twice (a restart after a failure) leaves the same output."""
+    d = data_dir("sf0.001")
+    payloads = read_table(spark, d, "feed_payloads")
+    first = payloads.where(F.col("fetch_id") % 2 == 0)
+    second = payloads.where(F.col("fetch_id") % 2 == 1)
+    out = os.path.join(scratch, "rows")
+    handler = feed_stream.FeedPairing(os.path.join(scratch, "state"), out)
+    handler(first, 0)
+    handler(first, 0)
+    handler(second, 1)
+    handler(second, 1)
+    got = spark.read.parquet(out).select(*feed_stream.feeds.INGEST_COLUMNS)
+    same(got, jobs.ingest_feeds(spark, d))
+
+    raw = read_table(spark, d, "raw_readings")
+    aliases = read_table(spark, d, "place_aliases")
+    latest = readings.LatestReadings(aliases, os.path.join(scratch, "latest"))
+    early, late = raw.where(F.col("_seq") <= 1200), raw.where(F.col("_seq") > 1200)
+    latest(early, 0)
+    latest(late, 1)
+    latest(late, 1)
+    same(latest.state(spark), jobs.dedupe_readings(spark, d))
+
+
+def test_daily_means_ignore_lines_landing_after_the_limit(spark, scratch):
+    """Made-up lines for the test: two on-time lines of one day, a late
+    correction landing 3 days after the day, and a line of a later day."""
+    import datetime as dt
+
+    from airgrid import spec
+
+    day = dt.datetime(2025, 6, 1, 10, 0)
+    rows = [
+        (1, "f", day, "Alpha", "2025-06-01T10:00", "10"),
+        (2, "f", dt.datetime(2025, 6, 3, 23, 59), "Alpha", "2025-06-01T11:00", "20"),
+        (3, "f", dt.datetime(2025, 6, 4, 0, 0), "Alpha", "2025-06-01T10:00", "99"),
+        (4, "f", dt.datetime(2025, 6, 9, 0, 0), "Alpha", "2025-06-08T10:00", "5"),
+    ]
+    cols = "_seq bigint, source_file string, ingested_at timestamp_ntz, city string, timestamp string"
+    measures = ", ".join(f"{m} string" for m in spec.MEASURES)
+    data = [(*r[:5], *[r[5] if m == "pm2_5" else "1" for m in spec.MEASURES]) for r in rows]
+    raw = spark.createDataFrame(data, f"{cols}, {measures}")
+    aliases = spark.createDataFrame([], "alias string, city string")
+    handler = readings.DailyPm25(aliases, os.path.join(scratch, "state"), os.path.join(scratch, "out"))
+    handler(raw.where("_seq <= 2"), 0)
+    assert handler.result(spark).count() == 0
+    # The late line is ignored and, landing 3 days after the day, closes it.
+    handler(raw.where("_seq = 3"), 1)
+    closed = {(r["reading_date"], r["avg_pm25"], r["n_readings"]) for r in handler.result(spark).collect()}
+    assert closed == {(dt.date(2025, 6, 1), 15.0, 2)}
+    handler(raw.where("_seq = 4"), 2)
+    assert handler.result(spark).count() == 1
+    handler.emit(spark)
+    assert handler.result(spark).count() == 2
