@@ -30,12 +30,31 @@ def land_feed_readings(payloads: DataFrame, raw_csv_path: str) -> DataFrame:
     return files.read_csv(payloads.sparkSession, raw_csv_path, LANDED_SCHEMA)
 
 
+def arrival_order(landed: DataFrame):
+    """Arrival order (run, weather position, air position) as one column.
+
+    Packed into a single non-negative long when the measured maxima fit in
+    63 bits, which keeps deduplication a hash aggregation; otherwise a
+    struct, which orders the same way but aggregates by sorting.
+    """
+    top = landed.agg(F.max("run_id"), F.min("run_id"), F.max("_wpos"), F.max("_apos")).first()
+    run_max, run_min, w_max, a_max = (int(v) if v is not None else 0 for v in top)
+    w_bits, a_bits = max(w_max, 1).bit_length(), max(a_max, 1).bit_length()
+    if run_min >= 0 and run_max.bit_length() + w_bits + a_bits <= 63:
+        return (
+            F.shiftleft(F.col("run_id"), w_bits + a_bits)
+            + F.shiftleft(F.col("_wpos").cast("long"), a_bits)
+            + F.col("_apos").cast("long")
+        )
+    return F.struct("run_id", "_wpos", "_apos")
+
+
 def refresh_run(payloads: DataFrame, aliases: DataFrame, raw_csv_path: str,
                 median: str = "exact") -> CleaningRun:
     """Clean the landed feed rows in arrival order (run, weather position, air position)."""
     landed = land_feed_readings(payloads, raw_csv_path)
     typed = landed.select(
-        F.struct("run_id", "_wpos", "_apos").alias("_ord"),
+        arrival_order(landed).alias("_ord"),
         F.col("city"),
         parse_timestamp(F.col("timestamp")).alias("timestamp"),
         *[F.col(m) for m in spec.MEASURES],
