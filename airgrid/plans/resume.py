@@ -1,11 +1,14 @@
 """Cleaning the landing table file by file, resumable after any stop.
 
 Each landed file is committed in turn, oldest first (by its smallest
-``_seq``).  A commit (1) overwrites the file's own partition of a staging
-table with its typed rows, (2) records the file in a commit log, and
-(3) republishes the clean table over all committed rows.  A stop before
-(2) leaves the file uncommitted; the restart overwrites its partition
-again, so no row is lost or counted twice.  Committed files are skipped.
+``_seq``).  A commit (1) folds the file's lines into the deduplication state
+(every distinct content with its first arrival, and the current winner per
+place and hour; see ``streaming.readings.LatestReadings``), (2) records the
+file in a commit log, and (3) republishes the clean table from the current
+winners.  Folding a file in again leaves the state unchanged, so a stop
+before (2) is repaired by redoing the file on restart: no line is lost or
+counted twice.  Committed files are skipped.  Each line is parsed once, and
+a republish works from the deduplicated state, not from all raw lines.
 """
 
 from __future__ import annotations
@@ -16,14 +19,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airgrid.operators import cleaning
 from airgrid.plans.clean import run_cleaning
 from airgrid.plans.publish import read_partitioned, write_partitioned
+from airgrid.streaming.readings import LatestReadings
 
 
 def _paths(state_dir: str) -> dict[str, str]:
     return {
-        "staged": os.path.join(state_dir, "staged"),
+        "dedupe": os.path.join(state_dir, "dedupe"),
         "commits": os.path.join(state_dir, "commits"),
         "clean": os.path.join(state_dir, "clean"),
         "published": os.path.join(state_dir, "published"),
@@ -63,20 +66,17 @@ def resume_cleaning(
         if not batch:
             break
         names = [r["source_file"] for r in batch]
-        typed = cleaning.parse_readings(
-            raw.where(F.col("source_file").isin(names)), aliases, keep=["source_file"]
-        )
-        (typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("source_file").parquet(paths["staged"]))
+        state = LatestReadings(aliases, paths["dedupe"])
+        state(raw.where(F.col("source_file").isin(names)), done)
         spark.createDataFrame([(r["source_file"], r["first_seq"]) for r in batch],
                               "source_file string, first_seq bigint") \
             .write.mode("append").parquet(paths["commits"])
-        _republish(spark, paths, state_dir)
+        _republish(spark, paths, state_dir, aliases)
         done += len(batch)
     # A stop between a commit and its republish leaves the table behind the
     # log; catch up before returning.
     if _published_count(spark, paths) < committed_files(spark, state_dir).count():
-        _republish(spark, paths, state_dir)
+        _republish(spark, paths, state_dir, aliases)
     return done
 
 
@@ -87,14 +87,12 @@ def _published_count(spark: SparkSession, paths: dict[str, str]) -> int:
         return 0
 
 
-def _republish(spark: SparkSession, paths: dict[str, str], state_dir: str) -> None:
-    """Clean all committed rows and replace the published table and its marker."""
-    log = committed_files(spark, state_dir)
-    n_files = log.count()
-    staged = spark.read.parquet(paths["staged"]).join(
-        log.select("source_file"), "source_file", "left_semi"
-    )
-    run = run_cleaning(staged.drop("source_file")).check()
+def _republish(spark: SparkSession, paths: dict[str, str], state_dir: str,
+               aliases: DataFrame) -> None:
+    """Clean the current winners and replace the published table and its marker."""
+    n_files = committed_files(spark, state_dir).count()
+    current = LatestReadings(aliases, paths["dedupe"]).state(spark)
+    run = run_cleaning(current).check()
     write_partitioned(run.clean, paths["clean"])
     spark.createDataFrame([(n_files,)], "files bigint").write.mode("overwrite").parquet(
         paths["published"]

@@ -25,14 +25,12 @@ def test_resume_after_stops_ends_with_full_clean(spark, scratch):
     state = os.path.join(scratch, "state")
     files_total = raw.select("source_file").distinct().count()
     assert resume.resume_cleaning(raw, aliases, state, max_files=1) == 1
-    # A stop inside a file: its staged rows are written but never committed.
-    pending = raw.groupBy("source_file").agg(F.min("_seq").alias("s")).orderBy("s").collect()[1]
-    from airgrid.operators import cleaning
+    # A stop inside a file: its lines reach the state but it is never committed.
+    from airgrid.streaming.readings import LatestReadings
 
-    part = cleaning.parse_readings(raw.where(F.col("source_file") == pending["source_file"]),
-                                   aliases, keep=["source_file"])
-    (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("source_file").parquet(os.path.join(state, "staged")))
+    pending = raw.groupBy("source_file").agg(F.min("_seq").alias("s")).orderBy("s").collect()[1]
+    LatestReadings(aliases, os.path.join(state, "dedupe"))(
+        raw.where(F.col("source_file") == pending["source_file"]), 99)
     done = resume.resume_cleaning(raw, aliases, state)
     assert done == files_total - 1
     assert resume.resume_cleaning(raw, aliases, state) == 0
