@@ -221,14 +221,24 @@ def approx_active_cities_per_day(spark: SparkSession, tables_dir: str) -> DataFr
 
 # Cleaning.
 
+def _quarantine(df: DataFrame, seq: str, keep: list[str]) -> None:
+    """Write the rows the cleaning cannot use to their own table."""
+    spark = df.sparkSession
+    cleaning.quarantine_rows(df, seq, keep).write.mode("overwrite").parquet(
+        scratch_folder(spark, "quarantine"))
+
+
 def clean_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning_plan.clean_readings(_raw(spark, tables_dir), _aliases(spark, tables_dir))
+    """Quarantine unusable lines, clean the rest and validate the result."""
+    raw = _raw(spark, tables_dir)
+    _quarantine(raw, "_seq", ["source_file"])
+    run = cleaning_plan.run_cleaning(cleaning.parse_readings(raw, _aliases(spark, tables_dir)))
+    return cleaning_plan.validated(run)
 
 
 def clean_readings_approx_median(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning_plan.clean_readings(
-        _raw(spark, tables_dir), _aliases(spark, tables_dir), median="approx"
-    )
+    run = cleaning_plan.run_cleaning(_parsed(spark, tables_dir), median="approx")
+    return cleaning_plan.validated(run)
 
 
 def cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -278,12 +288,18 @@ def stage_raw_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage both sources, quarantine unusable lines, clean and validate."""
     from airgrid.plans import combined
 
-    return combined.clean_all_sources(
+    staged = combined.stage_raw_sources(
         _raw(spark, tables_dir), read_table(spark, tables_dir, "partner_uploads"),
-        _aliases(spark, tables_dir), scratch_folder(spark, "staging"),
+        scratch_folder(spark, "staging"),
     )
+    _quarantine(staged, "seq", ["source"])
+    ordered = combined.arrival_order(staged)
+    run = cleaning_plan.run_cleaning(
+        cleaning.parse_readings(ordered, _aliases(spark, tables_dir), seq="_ord"), "_ord")
+    return cleaning_plan.validated(run)
 
 
 def publish_clean_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -296,7 +312,10 @@ def publish_clean_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     from airgrid.sources.scratch import checkpoint_root
 
     root = checkpoint_root(spark)
-    clean = clean_readings(spark, tables_dir)
+    raw = _raw(spark, tables_dir)
+    _quarantine(raw, "_seq", ["source_file"])
+    run = cleaning_plan.run_cleaning(cleaning.parse_readings(raw, _aliases(spark, tables_dir)))
+    clean = run.check().clean
     return publish.publish_clean_readings(
         clean,
         csv_path=f"{root}/airgrid/exports/clean_air_weather_csv",
@@ -324,12 +343,14 @@ def resume_cleaning_after_stop(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def refresh_from_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the feed rows as CSV, clean them, validate, and replace the clean table."""
     from airgrid.plans import refresh
 
-    return refresh.refresh_from_feeds(
+    run = refresh.refresh_run(
         read_table(spark, tables_dir, "feed_payloads"), _aliases(spark, tables_dir),
         scratch_folder(spark, "feed-landing"),
     )
+    return cleaning_plan.validated(run, scratch_folder(spark, "clean"))
 
 
 # Streams over the landed tables.

@@ -108,11 +108,13 @@ def quarantine_reason() -> Column:
     )
 
 
-def quarantine_raw_rows(raw: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Raw rows the cleaning cannot use, with their original text and the reason."""
-    flagged = raw.select(
-        "_seq",
-        "source_file",
+def quarantine_rows(df: DataFrame, seq: str = "_seq", keep: list[str] | None = None) -> DataFrame:
+    """Rows of a text table the cleaning cannot use, with their original text
+    and the reason: 'bad_timestamp' (whatever the city), else 'missing_city'."""
+    keep = keep if keep is not None else ["source_file"]
+    flagged = df.select(
+        F.col(seq),
+        *[F.col(k) for k in keep],
         F.col("city").alias("city_text"),
         F.col("timestamp").alias("timestamp_text"),
         parse_timestamp(F.col("timestamp")).alias("timestamp"),
@@ -121,10 +123,15 @@ def quarantine_raw_rows(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     # Aliases map one non-empty name to another, so they cannot turn a
     # missing city into a present one: the alias lookup is not needed here.
     return flagged.select(
-        "_seq", "source_file", "city_text", "timestamp_text", quarantine_reason().alias("reason")
+        seq, *keep, "city_text", "timestamp_text", quarantine_reason().alias("reason")
     ).where(F.col("reason").isNotNull())
 
 
+def quarantine_raw_rows(raw: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Raw rows the cleaning cannot use, with their original text and the reason."""
+    return quarantine_rows(raw, "_seq", ["source_file"])
+
+
 def drop_exact_duplicates(df: DataFrame, order: str = "_seq") -> DataFrame:
     """Keep the earliest arrival of each exact copy (place, time and all measures).
 

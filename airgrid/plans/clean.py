@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from airgrid import spec
 from airgrid.operators import cleaning, quantiles, timeseries
-from airgrid.operators.quality import ValidationError
+from airgrid.operators.quality import ValidationError, assert_valid
 from airgrid.sources.scratch import materialize
 
 _MASK = "_nullmask"
@@ -95,6 +95,24 @@ def run_cleaning(
     return CleaningRun(parsed, interpolated, medians, filled, repaired, clean, order)
 
 
+def validated(run: CleaningRun, path: str | None = None) -> DataFrame:
+    """The run's clean table, written once and checked before anyone sees it.
+
+    Fails when a measure is null everywhere, then checks the column list and
+    order, nulls and key uniqueness on the written table, so a violation
+    publishes nothing.  Written to ``path`` when given (replacing it), else
+    to the shared scratch folder.
+    """
+    run.check()
+    if path is None:
+        table = materialize(run.clean.select(*spec.CLEAN_COLUMNS), "clean")
+    else:
+        run.clean.select(*spec.CLEAN_COLUMNS).write.mode("overwrite").parquet(path)
+        table = run.clean.sparkSession.read.parquet(path)
+    assert_valid(table)
+    return table
+
+
 def clean_readings(raw: DataFrame, aliases: DataFrame, median: str = "exact",
                    chunk_days: int = timeseries.DEFAULT_CHUNK_DAYS) -> DataFrame:
     """The validated hourly table of a raw landing table; raises when a
