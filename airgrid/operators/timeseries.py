@@ -137,14 +137,24 @@ WINDOW back AS (PARTITION BY city ORDER BY p ROWS BETWEEN UNBOUNDED PRECEDING AN
 INTERPOLATE_BY_POSITION_SQL = _series_sql("hourly_readings", spec.MEASURES)
 
 
-def hourly_spine(df: DataFrame, key: str = spec.KEY, time: str = spec.TIME) -> DataFrame:
+def hourly_spine(df: DataFrame, key: str = spec.KEY, time: str = spec.TIME,
+                 max_hours: int | None = None) -> DataFrame:
     """Expected hourly grid per ``key``: first time + k hours, up to the last time.
 
     The grid starts at each series' own first time, on the hour or not.
     Bounds are one aggregate row per series, so the only per-series work is
-    generating its own hours.
+    generating its own hours.  With ``max_hours``, a series spanning more
+    hours (a stray date, say) fails the job instead of exploding the grid.
     """
     bounds = df.groupBy(key).agg(F.min(time).alias("_t0"), F.max(time).alias("_t1"))
+    if max_hours is not None:
+        span = F.expr("timestampdiff(HOUR, _t0, _t1)")
+        bounds = bounds.withColumn(
+            "_t1",
+            F.when(span > max_hours,
+                   F.raise_error(F.concat(F.lit("hourly grid too long for "), F.col(key))))
+            .otherwise(F.col("_t1")),
+        )
     return bounds.select(
         key, F.explode(F.sequence("_t0", "_t1", F.expr("INTERVAL 1 HOUR"))).alias(time)
     )

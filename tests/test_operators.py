@@ -190,3 +190,10 @@ def test_feed_pair_rules(spark):
     rej = {r["city"]: (r["weather_ok"], r["air_ok"], r["air_reason"])
            for r in feeds.ingest_rejections(parsed).collect()}
     assert rej == {"B": (True, False, "busy"), "C": (False, False, None)}
+
+
+def test_spine_guard_stops_runaway_grids(spark):
+    df = readings(spark, [("A", h(0), 1.0), ("A", h(24 * 400), 2.0)])
+    assert timeseries.hourly_spine(df).count() == 24 * 400 + 1
+    with pytest.raises(Exception, match="hourly grid too long"):
+        timeseries.hourly_spine(df, max_hours=24 * 365).count()
