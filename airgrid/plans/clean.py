@@ -115,10 +115,10 @@ def validated(run: CleaningRun, path: str | None = None) -> DataFrame:
 
 def clean_readings(raw: DataFrame, aliases: DataFrame, median: str = "exact",
                    chunk_days: int = timeseries.DEFAULT_CHUNK_DAYS) -> DataFrame:
-    """The validated hourly table of a raw landing table; raises when a
-    measure is null everywhere."""
+    """The validated hourly table of a raw landing table; raises when it
+    breaks the table's rules (a measure null everywhere, say)."""
     parsed = cleaning.parse_readings(raw, aliases)
-    return run_cleaning(parsed, "_seq", median, chunk_days).check().clean
+    return validated(run_cleaning(parsed, "_seq", median, chunk_days))
 
 
 def cleaning_report(run: CleaningRun) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airgrid.operators import cleaning
-from airgrid.plans.clean import CleaningRun, clean_sql, run_cleaning
+from airgrid.plans.clean import CleaningRun, clean_sql, run_cleaning, validated
 
 
 def stage_raw_sources(raw: DataFrame, partner: DataFrame, path: str | None = None) -> DataFrame:
@@ -47,9 +47,9 @@ def clean_all_sources_run(raw: DataFrame, partner: DataFrame, aliases: DataFrame
 
 def clean_all_sources(raw: DataFrame, partner: DataFrame, aliases: DataFrame,
                       staging_path: str | None = None) -> DataFrame:
-    """One clean hourly series per place from both sources; raises when a
-    measure is null everywhere."""
-    return clean_all_sources_run(raw, partner, aliases, staging_path).check().clean
+    """One validated clean hourly series per place from both sources; raises
+    when the result breaks the table's rules."""
+    return validated(clean_all_sources_run(raw, partner, aliases, staging_path))
 
 
 CLEAN_ALL_SOURCES_SQL = clean_sql(

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from airgrid import spec
 from airgrid.functions import parse_timestamp
 from airgrid.operators import cleaning
-from airgrid.plans.clean import CleaningRun, clean_sql, run_cleaning
+from airgrid.plans.clean import CleaningRun, clean_sql, run_cleaning, validated
 from airgrid.sources import feeds, files
 
 LANDED_SCHEMA = T.StructType(
@@ -64,8 +64,9 @@ def refresh_run(payloads: DataFrame, aliases: DataFrame, raw_csv_path: str,
 
 
 def refresh_from_feeds(payloads: DataFrame, aliases: DataFrame, raw_csv_path: str) -> DataFrame:
-    """The clean hourly table the feed bodies define; raises on a failed validation."""
-    return refresh_run(payloads, aliases, raw_csv_path).check().clean
+    """The validated clean hourly table the feed bodies define; raises on a
+    failed validation, publishing nothing."""
+    return validated(refresh_run(payloads, aliases, raw_csv_path))
 
 
 # DuckDB statement of the refresh; positions stay below 10^4 in a feed body,
