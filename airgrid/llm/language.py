@@ -96,6 +96,8 @@ class LanguageModels:
         A text of over ``BLOCK`` characters is scored in blocks of that size.
         """
         total, n = np.zeros(len(self.languages)), 0
+        if not self.languages:
+            return total, 0
         for i in range(0, len(text), BLOCK):
             ids = encode(text[i : i + BLOCK])
             if ids.any():
@@ -174,12 +176,13 @@ def fit(labelled: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> LanguageMode
 
     About ``fit_documents`` rows of each language are used, chosen by a hash of
     the text, so the counts that reach the driver don't grow with the corpus.
-    Some of them only set the limit of rejection.
+    Some of them only set the limit of rejection.  Without any such row the
+    models know no language, and every text is ``und``.
     """
     rows = labelled.select("lang", "text").where("lang IS NOT NULL AND text IS NOT NULL")
     sizes = dict(rows.groupBy("lang").count().collect())
     if not sizes:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModels([], [], [], [], [])
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, fit_documents / n))])
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     rows = rows.where(draw < share[F.col("lang")])
@@ -236,3 +239,15 @@ def predict(docs: DataFrame, models: LanguageModels) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, lang_pred string, score double, rejected boolean, entropy double, characters long"
     return docs.select("doc_id", "text").mapInArrow(run, schema)
+
+
+def keep_known(docs: DataFrame, models: LanguageModels) -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, whose text is in a language that the models know."""
+    at = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [models.entropy(text.as_py() or "") for text in batch.column(at)]
+            yield batch.filter(pa.array([n > 0 and not models.rejects(e.min(), n) for e, n in found], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airgrid.llm import language, licenses, packing, sharding, simhash
+from airgrid.llm import decontamination, language, licenses, packing, personal, sharding, simhash
 from airgrid.sources.tables import read_table
 
 
@@ -39,3 +39,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     models = language.fit(docs.where(~held_out()))
     return language.predict(docs, models).select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain benchmark items, with the items."""
+    return decontamination.leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document has personal data."""
+    return personal.span_report(personal.find_personal_data(read_table(spark, folder, "documents")))

@@ -285,3 +285,15 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int =
     return prints.join(of_print, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def keep_one(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
+    """One document of each near-duplicate group, with all its columns.
+
+    The document with the smallest ``doc_id`` stays (null comes first), once
+    even if its row is repeated.
+    """
+    key = F.struct("doc_id", F.xxhash64("text").alias("digest"))
+    groups = near_duplicates(docs.select(key.alias("doc_id"), "text"), words, distance)
+    first = groups.where(F.col("doc_id") == F.col("component_id")).select(F.xxhash64("doc_id").alias("_key"))
+    return docs.withColumn("_key", F.xxhash64(key)).join(first, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
