@@ -163,7 +163,9 @@ def dedupe_readings(readings: DataFrame, order: str = "_seq") -> DataFrame:
     For one key whose contents arrive as A, B, A the result is B.  The
     output keeps ``order`` of the winning row and ``_contents``.
     """
-    return keep_last(drop_exact_duplicates(usable(readings), order), order)
+    # Dealing lines out by key first serves both groupings with one shuffle.
+    dealt = usable(readings).repartition("city", "timestamp")
+    return keep_last(drop_exact_duplicates(dealt, order), order)
 
 
 def clamp(c: Column, low: float | None, high: float | None) -> Column:

@@ -4,15 +4,16 @@ Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, which fails once a column holds billions of distinct
 values.  ``exact_order_stats`` finds the k-th smallest values without that:
 
-1. ``percentile_approx`` (bounded sketches, merged map-side) brackets each
-   target rank by two values;
-2. exact ``count_if`` aggregates check how many values lie below and inside
-   the bracket, widening it if the sketch missed;
-3. once a bracket holds few enough values, those values are counted per
-   distinct value and the target rank is read off.
-
-Each round is one or two aggregation jobs over the table and shrinks the
-bracket by roughly the sketch accuracy, so a few rounds suffice at any size.
+1. ``percentile_approx`` (bounded sketches, merged map-side) names two values
+   close around each target rank;
+2. exact ``count_if`` aggregates tell whether the rank falls on one of the
+   two, which is then the answer, or else below, between or above them;
+3. once that stretch holds few enough values, they are counted per distinct
+   value and the target rank is read off.
+
+Each round is two aggregation jobs over the table.  It leaves out both named
+values, however often they repeat, so the search always ends, and shrinks the
+stretch by roughly the sketch accuracy, so a few rounds suffice at any size.
 The final read is a window over at most ``max_candidates`` value counts per
 target; only bracket bounds and one value per target reach the driver.
 """
@@ -20,7 +21,7 @@ target; only bracket bounds and one value per target reach the driver.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,26 +36,26 @@ DEFAULT_MAX_CANDIDATES = 1_000_000
 class _Search:
     col: str
     rank: int  # 0-based rank among the non-null values
-    low: float | None = None  # bracket, inclusive; None means unbounded
+    low: float | None = None  # bracket, exclusive; None means unbounded
     high: float | None = None
-    below: int = 0  # values strictly below ``low``
+    below: int = 0  # values up to ``low``
     inside: int = 0  # values inside the bracket
-    margin: float = 4.0
     value: float | None = None
     done: bool = False
-    history: list = field(default_factory=list)
 
     def in_bracket(self):
         c = F.col(self.col)
         cond = c.isNotNull()
         if self.low is not None:
-            cond = cond & (c >= self.low)
+            cond = cond & (c > self.low)
         if self.high is not None:
-            cond = cond & (c <= self.high)
+            cond = cond & (c < self.high)
         return cond
 
 
 def _counts(df: DataFrame, cols: list[str]) -> dict[str, int]:
+    if not cols:
+        return {}
     row = df.agg(*[F.count(c).alias(c) for c in cols]).first()
     return {c: int(row[c]) for c in cols}
 
@@ -71,18 +72,13 @@ def exact_order_stats(
     searches = [
         _Search(c, r, inside=counts[c]) for c, ranks in targets.items() for r in sorted(set(ranks))
     ]
-    for _ in range(64):
-        active = [s for s in searches if not s.done]
-        if not active:
-            break
+    while active := [s for s in searches if not s.done]:
         small = [s for s in active if s.inside <= max_candidates]
         large = [s for s in active if s.inside > max_candidates]
         if small:
             _resolve(df, small)
         if large:
             _narrow(df, large, accuracy)
-    else:
-        raise RuntimeError("quantile search did not converge")
     return {(s.col, s.rank): s.value for s in searches}
 
 
@@ -128,38 +124,43 @@ def _resolve(df: DataFrame, searches: list[_Search]) -> None:
         s.done = True
 
 
+# Distance of the two named values from the target rank, in steps of the sketch.
+SKETCH_MARGIN = 4.0
+
+
 def _narrow(df: DataFrame, searches: list[_Search], accuracy: int) -> None:
-    """Shrink each bracket around its target with a sketch, checked by exact counts."""
+    """Find each target or the stretch it lies in, from a sketch and exact counts."""
     sketches = []
     for i, s in enumerate(searches):
         frac = (s.rank - s.below + 0.5) / s.inside
-        lo_f = max(0.0, frac - s.margin / accuracy)
-        hi_f = min(1.0, frac + s.margin / accuracy)
-        sketches.append(
-            F.percentile_approx(F.when(s.in_bracket(), F.col(s.col).cast("double")),
-                                [lo_f, hi_f], accuracy).alias(f"q{i}")
-        )
+        around = [max(0.0, frac - SKETCH_MARGIN / accuracy), min(1.0, frac + SKETCH_MARGIN / accuracy)]
+        inside = F.when(s.in_bracket(), F.col(s.col).cast("double"))
+        sketches.append(F.percentile_approx(inside, around, accuracy).alias(f"q{i}"))
     bounds = df.agg(*sketches).first()
     checks = []
     for i, s in enumerate(searches):
         lo, hi = bounds[f"q{i}"]
-        c = F.col(s.col)
-        checks += [
-            F.count_if(s.in_bracket() & (c < lo)).alias(f"b{i}"),
-            F.count_if(s.in_bracket() & (c >= lo) & (c <= hi)).alias(f"n{i}"),
-        ]
+        c, inside = F.col(s.col), s.in_bracket()
+        for name, part in (("below", c < lo), ("low", c == lo), ("between", (c > lo) & (c < hi)), ("high", c == hi)):
+            checks.append(F.count_if(inside & part).alias(f"{name}{i}"))
     got = df.agg(*checks).first()
     for i, s in enumerate(searches):
-        lo, hi = bounds[f"q{i}"]
-        below = s.below + int(got[f"b{i}"])
-        inside = int(got[f"n{i}"])
-        if below <= s.rank < below + inside:
-            if lo == hi:
-                s.value, s.done = float(lo), True
-            else:
-                s.low, s.high, s.below, s.inside = float(lo), float(hi), below, inside
+        lo, hi = map(float, bounds[f"q{i}"])
+        left = s.rank - s.below
+        # Parts in rising order: (rows, where the search goes on, or the answer).
+        parts = [(got[f"below{i}"], (s.low, lo)), (got[f"low{i}"], lo)]
+        if hi > lo:
+            parts += [(got[f"between{i}"], (lo, hi)), (got[f"high{i}"], hi)]
+        parts.append((s.inside - sum(n for n, _ in parts), (hi, s.high)))
+        for rows, found in parts:
+            if left < rows:
+                break
+            left -= rows
+            s.below += rows
+        if isinstance(found, tuple):
+            (s.low, s.high), s.inside = found, rows
         else:
-            s.margin *= 4.0
+            s.value, s.done = found, True
 
 
 def exact_quantiles(
@@ -210,6 +211,12 @@ def exact_medians(df: DataFrame, cols: list[str], **kw) -> dict[str, float | Non
     return out
 
 
+def columns_with_nulls(df: DataFrame, cols: list[str]) -> list[str]:
+    """Those of ``cols`` that have a null, and so need a value to fill in."""
+    row = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).first()
+    return [c for c in cols if row[c]]
+
+
 def approx_medians(df: DataFrame, cols: list[str], accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """One-row table of approximate medians, rank error about n / accuracy."""
     return df.agg(*[F.percentile_approx(c, 0.5, accuracy).alias(c) for c in cols])
@@ -243,7 +250,7 @@ def fill_with_table(df: DataFrame, one_row: DataFrame, cols: list[str]) -> DataF
 def fill_global_median(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Fill nulls of each measure with its exact median over the whole table."""
     cols = cols or [c for c in spec.MEASURES if c in df.columns]
-    return fill_with(df, exact_medians(df, cols))
+    return fill_with(df, exact_medians(df, columns_with_nulls(df, cols)))
 
 
 def describe_measures(df: DataFrame, cols: list[str] | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ is the base of both the clean table and the cleaning report.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,13 +42,23 @@ class CleaningRun:
     medians: dict
     filled: DataFrame
     repaired: DataFrame
-    clean: DataFrame
     order: str
+    chunk_days: int
+
+    @cached_property
+    def clean(self) -> DataFrame:
+        """The hourly table with missing hours filled in; built when first asked for."""
+        return timeseries.fill_missing_hours(
+            self.repaired.select(*spec.CLEAN_COLUMNS), spec.KEY, spec.TIME, spec.MEASURES, self.chunk_days
+        )
+
+    def empty_measures(self) -> list[str]:
+        """Measures without a value anywhere."""
+        return [m for m, v in self.medians.items() if v is None]
 
     def check(self) -> "CleaningRun":
         """Raise when a measure has no value anywhere, so nothing is published."""
-        empty = [m for m, v in self.medians.items() if v is None]
-        if empty:
+        if empty := self.empty_measures():
             raise ValidationError(f"measures null in every row: {', '.join(empty)}")
         return self
 
@@ -80,7 +90,7 @@ def run_cleaning(
     )
     interpolated = materialize(interpolated, "interpolated")
     if median == "exact":
-        medians = quantiles.exact_medians(interpolated, spec.MEASURES)
+        medians = quantiles.exact_medians(interpolated, quantiles.columns_with_nulls(interpolated, spec.MEASURES))
         filled = quantiles.fill_with(interpolated, medians)
     elif median == "approx":
         fill_row = materialize(quantiles.approx_medians(interpolated, spec.MEASURES))
@@ -89,10 +99,7 @@ def run_cleaning(
     else:
         raise ValueError(f"median must be 'exact' or 'approx', not {median!r}")
     repaired = cleaning.repair_ranges(filled)
-    clean = timeseries.fill_missing_hours(
-        repaired.select(*spec.CLEAN_COLUMNS), spec.KEY, spec.TIME, spec.MEASURES, chunk_days
-    )
-    return CleaningRun(parsed, interpolated, medians, filled, repaired, clean, order)
+    return CleaningRun(parsed, interpolated, medians, filled, repaired, order, chunk_days)
 
 
 def validated(run: CleaningRun, path: str | None = None) -> DataFrame:

@@ -38,7 +38,9 @@ def committed_files(spark: SparkSession, state_dir: str) -> DataFrame:
     path = _paths(state_dir)["commits"]
     try:
         return spark.read.parquet(path)
-    except AnalysisException:  # no commit yet
+    except AnalysisException as error:  # no commit yet
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], "source_file string, first_seq bigint")
 
 
@@ -55,44 +57,50 @@ def resume_cleaning(
     """
     spark = raw.sparkSession
     paths = _paths(state_dir)
-    done = 0
-    while max_files is None or done < max_files:
-        pending = (
-            raw.groupBy("source_file").agg(F.min("_seq").alias("first_seq"))
-            .join(committed_files(spark, state_dir), "source_file", "left_anti")
-        )
-        take = files_per_commit if max_files is None else min(files_per_commit, max_files - done)
-        batch = pending.orderBy("first_seq").limit(take).collect()
-        if not batch:
-            break
+    pending = (
+        raw.groupBy("source_file").agg(F.min("_seq").alias("first_seq"))
+        .join(committed_files(spark, state_dir), "source_file", "left_anti")
+        .orderBy("first_seq").collect()
+    )
+    take = pending[:max_files]
+    for start in range(0, len(take), files_per_commit):
+        batch = take[start:start + files_per_commit]
         names = [r["source_file"] for r in batch]
         state = LatestReadings(aliases, paths["dedupe"])
-        state(raw.where(F.col("source_file").isin(names)), done)
+        state(raw.where(F.col("source_file").isin(names)), start)
         spark.createDataFrame([(r["source_file"], r["first_seq"]) for r in batch],
                               "source_file string, first_seq bigint") \
             .write.mode("append").parquet(paths["commits"])
-        _republish(spark, paths, state_dir, aliases)
-        done += len(batch)
+        _republish(spark, paths, state_dir, aliases, start + len(batch) == len(pending))
     # A stop between a commit and its republish leaves the table behind the
-    # log; catch up before returning.
-    if _published_count(spark, paths) < committed_files(spark, state_dir).count():
-        _republish(spark, paths, state_dir, aliases)
-    return done
+    # log; catch up when no further commit has done so.
+    if not pending and _published_count(spark, paths) < committed_files(spark, state_dir).count():
+        _republish(spark, paths, state_dir, aliases, True)
+    return len(take)
 
 
 def _published_count(spark: SparkSession, paths: dict[str, str]) -> int:
     try:
         return int(spark.read.parquet(paths["published"]).first()["files"])
-    except AnalysisException:  # never published
+    except AnalysisException as error:  # never published
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return 0
 
 
 def _republish(spark: SparkSession, paths: dict[str, str], state_dir: str,
-               aliases: DataFrame) -> None:
-    """Clean the current winners and replace the published table and its marker."""
+               aliases: DataFrame, complete: bool) -> None:
+    """Clean the current winners and replace the published table and its marker.
+
+    While files are still to come (not ``complete``), a measure without any
+    value yet postpones publishing; after the last file it is an error.
+    """
     n_files = committed_files(spark, state_dir).count()
     current = LatestReadings(aliases, paths["dedupe"]).state(spark)
-    run = run_cleaning(current).check()
+    run = run_cleaning(current)
+    if run.empty_measures() and not complete:
+        return
+    run.check()
     write_partitioned(run.clean, paths["clean"])
     spark.createDataFrame([(n_files,)], "files bigint").write.mode("overwrite").parquet(
         paths["published"]

@@ -81,14 +81,16 @@ def parse_bodies(payloads: DataFrame) -> DataFrame:
 
 def _feed_hours(parsed: DataFrame, feed: str, measures: list[str]) -> DataFrame:
     """One row per position of each usable body of ``feed``."""
-    body = parsed.where((F.col("feed") == feed) & F.col("usable"))
+    body = parsed.where(F.col("feed") == feed)
     zipped = F.arrays_zip(
         F.transform("_times", lambda e: F.try_variant_get(e, "$", "string")).alias("time"),
         *[F.transform(f"_a_{m}", _number).alias(m) for m in measures],
     )
-    return body.select(
-        "fetch_id", "run_id", "city", F.posexplode(zipped).alias("position", "_h")
-    ).select("fetch_id", "run_id", "city", "position", "_h.time", *[f"_h.{m}" for m in measures])
+    # A filter on ``usable`` would be pushed below the parse and parse each body again.
+    hours = body.select(
+        "fetch_id", "run_id", "city", F.posexplode_outer(F.when(F.col("usable"), zipped)).alias("position", "_h")
+    )
+    return hours.where("position IS NOT NULL").select("fetch_id", "run_id", "city", "position", "_h.time", *[f"_h.{m}" for m in measures])
 
 
 def weather_hours(parsed: DataFrame) -> DataFrame:

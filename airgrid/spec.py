@@ -37,14 +37,6 @@ RANGES = {
 }
 NON_NEGATIVE = [m for m in MEASURES if m not in RANGES]
 
-# Old city spellings the original cleaning replaced when no alias table is given.
-DEFAULT_ALIASES = {
-    "Bangalore": "Bengaluru",
-    "Calcutta": "Kolkata",
-    "Madras": "Chennai",
-    "Bombay": "Mumbai",
-}
-
 # Feed definitions: which measures each feed delivers.
 FEEDS = {"weather": WEATHER_MEASURES, "air_quality": AIR_MEASURES}
 FEED_ENDPOINTS = {

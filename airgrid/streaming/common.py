@@ -6,7 +6,6 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def file_stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
@@ -40,10 +39,14 @@ def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
 
 
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A Parquet table, or an empty one of ``schema`` when nothing was written yet."""
+    """A Parquet table, or an empty one of ``schema`` when nothing was written yet.
+
+    Only a missing path counts as that: a damaged table raises."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -52,10 +55,3 @@ def overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(path))
 
-
-def touched(df: DataFrame, partition: str) -> DataFrame:
-    return df.select(partition).distinct()
-
-
-def with_date(df: DataFrame, ts: str, name: str) -> DataFrame:
-    return df.withColumn(name, F.to_date(ts))

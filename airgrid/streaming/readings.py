@@ -119,7 +119,8 @@ class DailyPm25(LatestReadings):
     A day closes when a line landed at or after its date plus
     ``ON_TIME_DAYS`` days has been seen: no later line can still count for
     it, because landing times grow with arrival order.  Closed days are
-    written once to the output, partitioned by date.
+    written once to the output, partitioned by date; days still open are
+    computed from the current readings whenever the result is read.
     """
 
     def __init__(self, aliases: DataFrame, state_dir: str, output_dir: str):
@@ -138,33 +139,31 @@ class DailyPm25(LatestReadings):
         spark.createDataFrame([(clock,)], "t timestamp_ntz").write.mode("overwrite").parquet(self.clock)
         self.emit(spark, clock.date() - datetime.timedelta(days=ON_TIME_DAYS))
 
-    def emit(self, spark: SparkSession, closed_before=None) -> None:
-        """Write the daily rows of closed days not yet written (all days when
-        ``closed_before`` is None, at the end of the input)."""
-        schema = T.StructType([f for f in CONTENT_SCHEMA.fields])
-        current = read_or_empty(spark, self.current, schema)
-        if closed_before is not None:
-            current = current.where(F.col(DATE) <= F.lit(closed_before))
+    def unwritten(self, spark: SparkSession) -> DataFrame:
+        """Current readings of the days that the output doesn't have yet."""
         done = read_or_empty(spark, self.output, DAILY_SCHEMA).select(DATE).distinct()
-        days = current.join(done, DATE, "left_anti")
-        daily = daily_pm25(days.drop(DATE))
-        overwrite_partitions(daily, self.output, DATE)
+        return read_or_empty(spark, self.current, CONTENT_SCHEMA).join(done, DATE, "left_anti")
+
+    def emit(self, spark: SparkSession, last_closed: datetime.date) -> None:
+        """Write the daily rows of closed days not yet written."""
+        days = self.unwritten(spark).where(F.col(DATE) <= F.lit(last_closed))
+        overwrite_partitions(daily_pm25(days.drop(DATE)), self.output, DATE)
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return read_or_empty(spark, self.output, DAILY_SCHEMA).select(
-            "city", DATE, "avg_pm25", "n_readings"
-        )
+        """The final rows of closed days and, so far, those of open days."""
+        columns = ["city", DATE, "avg_pm25", "n_readings"]
+        closed = read_or_empty(spark, self.output, DAILY_SCHEMA).select(*columns)
+        return closed.unionByName(daily_pm25(self.unwritten(spark).drop(DATE)).select(*columns))
 
 
 def stream_daily_pm25(spark: SparkSession, source: str, aliases: DataFrame, work_dir: str,
                       max_files: int | None = None) -> DataFrame:
-    """Daily mean PM2.5 of on-time lines; the remaining days are emitted when
-    the available input ends."""
+    """Daily mean PM2.5 of on-time lines.  Days still open have their mean so
+    far and stay open for lines that a later run brings."""
     handler = DailyPm25(aliases, os.path.join(work_dir, "state"),
                         os.path.join(work_dir, "daily_pm25"))
     stream = file_stream(spark, source, _raw_schema(spark, source), max_files)
     run_available(stream, handler, os.path.join(work_dir, "checkpoint"))
-    handler.emit(spark)
     return handler.result(spark)
 
 

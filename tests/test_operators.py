@@ -151,13 +151,21 @@ def test_exact_quantiles_match_sorting(spark):
     assert quantiles.exact_medians(empty, ["x"]) == {"x": None}
 
 
-def test_default_aliases_replace_old_names(spark):
+def test_ranks_at_the_border_of_repeated_values(spark):
+    df = spark.range(4000).selectExpr("cast(if(id < 2000, 0, 1) AS double) AS x", "cast(id % 4 AS double) AS y")
+    few = {"accuracy": 100, "max_candidates": 10}
+    assert quantiles.exact_medians(df, ["x", "y"], **few) == {"x": 0.5, "y": 1.5}
+    got = quantiles.exact_order_stats(df, {"x": [0, 1999, 2000, 3999], "y": [999, 1000, 2999, 3000]}, **few)
+    assert list(got.values()) == [0.0, 0.0, 1.0, 1.0, 0.0, 1.0, 2.0, 3.0]
+
+
+def test_aliases_replace_old_names(spark):
     from airgrid.sources.tables import alias_frame
 
-    raw = spark.createDataFrame([(" bOMBAY ",), ("calcutta",), ("Delhi",), (None,)], "city string")
+    raw = spark.createDataFrame([(" oLD tarn ",), ("elder",), ("Delhi",), (None,)], "city string")
     got = {r["raw_city"]: r["city"] for r in
-           cleaning.normalize_city_names(raw, alias_frame(spark, spec.DEFAULT_ALIASES)).collect()}
-    assert got == {" bOMBAY ": "Mumbai", "calcutta": "Kolkata", "Delhi": "Delhi"}
+           cleaning.normalize_city_names(raw, alias_frame(spark, {"Old Tarn": "New Tarn", "Elder": "Younger"})).collect()}
+    assert got == {" oLD tarn ": "New Tarn", "elder": "Younger", "Delhi": "Delhi"}
 
 
 def test_feed_pair_rules(spark):

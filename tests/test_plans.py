@@ -3,6 +3,9 @@
 from conftest import data_dir
 
 from airgrid import jobs
+from airgrid.operators.cleaning import parse_readings
+from airgrid.plans.clean import run_cleaning
+from airgrid.sources.tables import read_table
 
 
 def plan(df):
@@ -10,7 +13,9 @@ def plan(df):
 
 
 def test_cleaning_runs_without_python_and_forward_frames(spark):
-    p = plan(jobs.clean_readings(spark, data_dir("sf0.001")))
+    raw, aliases = (read_table(spark, data_dir("sf0.001"), t) for t in ("raw_readings", "place_aliases"))
+    p = plan(run_cleaning(parse_readings(raw, aliases)).clean)
+    assert "Window" in p
     assert "ArrowEvalPython" not in p and "BatchEvalPython" not in p
     assert "UnboundedFollowing" not in p
     assert "SortAggregate" not in p

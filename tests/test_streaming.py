@@ -120,13 +120,15 @@ def test_daily_means_ignore_lines_landing_after_the_limit(spark, scratch):
     raw = spark.createDataFrame(data, f"{cols}, {measures}")
     aliases = spark.createDataFrame([], "alias string, city string")
     handler = readings.DailyPm25(aliases, os.path.join(scratch, "state"), os.path.join(scratch, "out"))
-    handler(raw.where("_seq <= 2"), 0)
-    assert handler.result(spark).count() == 0
+    handler(raw.where("_seq = 1"), 0)
+    # An open day shows its mean so far and takes the lines of a later run.
+    assert [(r["avg_pm25"], r["n_readings"]) for r in handler.result(spark).collect()] == [(10.0, 1)]
+    handler = readings.DailyPm25(aliases, os.path.join(scratch, "state"), os.path.join(scratch, "out"))
+    handler(raw.where("_seq = 2"), 0)
+    assert [(r["avg_pm25"], r["n_readings"]) for r in handler.result(spark).collect()] == [(15.0, 2)]
     # The late line is ignored and, landing 3 days after the day, closes it.
     handler(raw.where("_seq = 3"), 1)
     closed = {(r["reading_date"], r["avg_pm25"], r["n_readings"]) for r in handler.result(spark).collect()}
     assert closed == {(dt.date(2025, 6, 1), 15.0, 2)}
     handler(raw.where("_seq = 4"), 2)
-    assert handler.result(spark).count() == 1
-    handler.emit(spark)
     assert handler.result(spark).count() == 2
