@@ -58,7 +58,7 @@ def test_template_that_rewrites_history_is_reported():
 
 def test_personal_data_places(spark):
     """Made-up addresses and numbers; places are compared with a plain scan."""
-    text = "é a@b.c_d@e.f +1 (234) 555-7890 1.2.3.4.5.6.7.8 256.1.1.1 card 4111 1111 1111 1111 or 1..2.3.4.5 " + "x" * 50
+    text = "é a@b.c_d@e.f +1 (234) 555-7890 or 1.2.3.4.5.6.7.8 256.1.1.1 card 4111 1111 1111 1111 or 1..2.3.4.5 " + "x" * 50
     docs = spark.createDataFrame([(1, text, 2), (2, None, 0), (3, "", 0)], "doc_id long, text string, known int")
     found = {r["doc_id"]: r for r in personal.find_personal_data(docs).collect()}
     got = [(m["kind"], text[m["start"] : m["end"]]) for m in found[1]["known"]]
