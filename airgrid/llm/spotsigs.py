@@ -31,10 +31,11 @@ LEAST_LIKENESS = 0.1
 def _chains(text: Column) -> Column:
     """The chain of content words behind each anchor, over normalised words."""
     anchors = "|".join(dict.fromkeys(w for words in ANCHORS.values() for w in words))
+    longest = max(map(len, anchors.split("|")))  # longer words are passed over at once
     skipped = rf"(?: (?:{anchors}|{'|'.join(FILLERS)})(?= ))*+"
     chain = rf"(?:{skipped} [^ ]++)" + f"{{{CHAIN_WORDS}}}"
     words = F.concat(F.lit(" the "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}]++", " "), F.lit(" "))
-    found = F.regexp_extract_all(words, F.lit(rf" (?:{anchors})(?=({chain}) )"), F.lit(1))
+    found = F.regexp_extract_all(words, F.lit(rf" (?=[^ ]{{1,{longest}}} )(?:{anchors})(?=({chain}) )"), F.lit(1))
     return F.transform(found, lambda c: F.regexp_replace(c, rf" (?:{anchors}|{'|'.join(FILLERS)})(?= )", ""))
 
 
@@ -48,8 +49,10 @@ def fingerprint(text: Column) -> Column:
     chains = _chains(text)
     whole = F.array(F.xxhash64(text, F.lit("whole")))
     hashes = F.array_distinct(F.transform(chains, lambda c: F.xxhash64(c)))
-    signatures = F.when(F.size(hashes) > 0, hashes).otherwise(whole)
-    return F.array_join(F.array_sort(F.array_distinct(F.transform(signatures, lambda h: F.lower(F.right(F.lpad(F.hex(h), 16, F.lit("0")), F.lit(8)))))), " ")
+    # Inside the lambda the chains have a name, so they are extracted once.
+    signatures = F.transform(F.array(hashes), lambda h: F.when(F.size(h) > 0, h).otherwise(whole))[0]
+    short = F.transform(signatures, lambda h: F.lower(F.right(F.lpad(F.hex(h), 16, F.lit("0")), F.lit(8))))
+    return F.array_join(F.array_sort(F.array_distinct(short)), " ")
 
 
 def length_class(signatures: Column) -> Column:
