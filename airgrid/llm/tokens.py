@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # White space around which the text can't be cut into words one by one.
 LOOSE = re.compile(r"\s\s|^\s|\s$")
-CACHED_WORDS = 100_000
+CACHED_WORDS = 200_000
 
 
 class _Words(dict):
