@@ -41,7 +41,8 @@ def heat_index_c(temp_c: Column, humidity: Column) -> Column:
         + c7 * t * r * r
         + c8 * t * t * r * r
     )
-    return F.when(t < REGRESSION_FROM_F, temp_c).otherwise((hi - 32.0) * 5.0 / 9.0)
+    # Converting 80 degrees F to C and back may give a little less.
+    return F.when(t < REGRESSION_FROM_F - 1e-9, temp_c).otherwise((hi - 32.0) * 5.0 / 9.0)
 
 
 def heat_stress(hi_c: Column) -> tuple[Column, Column]:

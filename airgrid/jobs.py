@@ -3,7 +3,9 @@
 Every function reads the tables it needs from ``tables_dir`` (one
 ``<name>.parquet`` per table) and returns the job's result as a DataFrame.
 Jobs that publish or stream also write their tables under the session's
-shared checkpoint folder and return what they wrote.
+shared checkpoint folder and return what they wrote.  Those that can go on
+after a stop take the ``work_dir`` of the earlier run; by default they start
+anew in a fresh folder.
 """
 
 from __future__ import annotations
@@ -12,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airgrid import spec
-from airgrid.operators import analytics, cleaning, measures, quality, quantiles, timeseries
+from airgrid.operators import analytics, cleaning, history, measures, pollution, quality, quantiles, timeseries
 from airgrid.plans import clean as cleaning_plan
 from airgrid.sources import feeds
-from airgrid.sources.scratch import scratch_folder
+from airgrid.sources.scratch import checkpoint_root, scratch_folder
 from airgrid.sources.tables import TABLES, read_table
+from airgrid.sources.versions import replace_table
 
 
 def _hourly(spark, d):
@@ -35,6 +38,11 @@ def _parsed(spark, d, keep=None):
     return cleaning.parse_readings(_raw(spark, d), _aliases(spark, d), keep=keep)
 
 
+def kept_table(spark: SparkSession, name: str) -> str:
+    """Where the jobs keep the table ``name``, which each run replaces."""
+    return f"{checkpoint_root(spark)}/airgrid/tables/{name}"
+
+
 # Analyses of the hourly table.
 
 def avg_pm25_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,6 +123,18 @@ def hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return measures.hotspots(_hourly(spark, tables_dir), read_table(spark, tables_dir, "locations"))
 
 
+def aqi_category_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pollution.aqi_category_hours(_hourly(spark, tables_dir))
+
+
+def pollution_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pollution.pollution_spikes(_hourly(spark, tables_dir))
+
+
+def weather_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pollution.weather_drivers(_hourly(spark, tables_dir))
+
+
 # Series operators on the hourly table.
 
 def interpolate_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,9 +194,11 @@ def parse_raw_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined rows, written to their own table and read back."""
     rows = cleaning.quarantine_raw_rows(_raw(spark, tables_dir), _aliases(spark, tables_dir))
-    path = scratch_folder(spark, "quarantine")
-    rows.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return replace_table(rows, kept_table(spark, "quarantine"))
+
+
+def reading_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.reading_versions(_parsed(spark, tables_dir, keep=["ingested_at"]))
 
 
 def dedupe_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,9 +245,7 @@ def approx_active_cities_per_day(spark: SparkSession, tables_dir: str) -> DataFr
 
 def _quarantine(df: DataFrame, seq: str, keep: list[str]) -> None:
     """Write the rows the cleaning cannot use to their own table."""
-    spark = df.sparkSession
-    cleaning.quarantine_rows(df, seq, keep).write.mode("overwrite").parquet(
-        scratch_folder(spark, "quarantine"))
+    replace_table(cleaning.quarantine_rows(df, seq, keep), kept_table(df.sparkSession, "quarantine"))
 
 
 def clean_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -246,6 +266,17 @@ def cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning_plan.cleaning_report(run)
 
 
+def cleaning_report_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from airgrid.plans import deliveries
+
+    return deliveries.cleaning_report_by_file(_parsed(spark, tables_dir, keep=["source_file"]))
+
+
+def refresh_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What cleaning the landing table would change in the published hourly table."""
+    return history.change_report(_hourly(spark, tables_dir), clean_readings(spark, tables_dir))
+
+
 def clean_then_worst_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.worst_day(clean_readings(spark, tables_dir))
 
@@ -257,7 +288,10 @@ def _parsed_bodies(spark, d):
 
 
 def ingest_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feeds.ingest_feeds(_parsed_bodies(spark, tables_dir))
+    """Replace the tables of raw feed readings and of rejected runs and places; return the readings."""
+    parsed = _parsed_bodies(spark, tables_dir)
+    replace_table(feeds.ingest_rejections(parsed), kept_table(spark, "feed_rejections"))
+    return replace_table(feeds.ingest_feeds(parsed), kept_table(spark, "feed_readings"))
 
 
 def ingest_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -272,6 +306,11 @@ def feed_alignment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.feed_alignment_report(_parsed_bodies(spark, tables_dir))
 
 
+def feed_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.feed_freshness(
+        read_table(spark, tables_dir, "feed_payloads"), read_table(spark, tables_dir, "locations"))
+
+
 def plan_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.plan_requests(read_table(spark, tables_dir, "locations")).drop("endpoint")
 
@@ -283,7 +322,7 @@ def stage_raw_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     return combined.stage_raw_sources(
         _raw(spark, tables_dir), read_table(spark, tables_dir, "partner_uploads"),
-        scratch_folder(spark, "staging"),
+        kept_table(spark, "staging"),
     )
 
 
@@ -293,7 +332,7 @@ def clean_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     staged = combined.stage_raw_sources(
         _raw(spark, tables_dir), read_table(spark, tables_dir, "partner_uploads"),
-        scratch_folder(spark, "staging"),
+        kept_table(spark, "staging"),
     )
     _quarantine(staged, "seq", ["source"])
     ordered = combined.arrival_order(staged)
@@ -309,7 +348,6 @@ def publish_clean_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     written; ``plans.publish.publish_clean_readings`` writes it when given one.
     """
     from airgrid.plans import publish
-    from airgrid.sources.scratch import checkpoint_root
 
     root = checkpoint_root(spark)
     raw = _raw(spark, tables_dir)
@@ -328,16 +366,16 @@ def upsert_hourly_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     from airgrid.plans import publish
 
     target = scratch_folder(spark, "hourly")
-    publish.write_partitioned(_hourly(spark, tables_dir), target)
+    publish.write_by_date(_hourly(spark, tables_dir), target)
     return publish.merge_by_key(clean_readings(spark, tables_dir), target)
 
 
-def resume_cleaning_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+def resume_cleaning_after_stop(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Commit every landed file in order, republishing after each, and return
     the final table."""
     from airgrid.plans import resume
 
-    state = scratch_folder(spark, "resume")
+    state = work_dir or scratch_folder(spark, "resume")
     resume.resume_cleaning(_raw(spark, tables_dir), _aliases(spark, tables_dir), state)
     return resume.published_clean(spark, state)
 
@@ -350,35 +388,46 @@ def refresh_from_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "feed_payloads"), _aliases(spark, tables_dir),
         scratch_folder(spark, "feed-landing"),
     )
-    return cleaning_plan.validated(run, scratch_folder(spark, "clean"))
+    return cleaning_plan.validated(run, kept_table(spark, "clean_from_feeds"))
+
+
+def refresh_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh the clean table from the feeds, then the table behind the dashboard."""
+    from airgrid.plans import dashboard
+
+    parsed = _parsed_bodies(spark, tables_dir)
+    replace_table(feeds.ingest_rejections(parsed), kept_table(spark, "feed_rejections"))
+    clean = refresh_from_feeds(spark, tables_dir)
+    days = dashboard.daily_summary(clean, read_table(spark, tables_dir, "locations"))
+    return replace_table(days, kept_table(spark, "dashboard"))
 
 
 # Streams over the landed tables.
 
-def stream_ingest_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_ingest_feeds(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     from airgrid.sources.tables import table_path
     from airgrid.streaming import feeds as feed_stream
 
     return feed_stream.stream_ingest_feeds(
-        spark, table_path(tables_dir, "feed_payloads"), scratch_folder(spark, "feed-stream")
+        spark, table_path(tables_dir, "feed_payloads"), work_dir or scratch_folder(spark, "feed-stream")
     )
 
 
-def stream_latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_latest_readings(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     from airgrid.sources.tables import table_path
     from airgrid.streaming import readings
 
     return readings.stream_latest_readings(
         spark, table_path(tables_dir, "raw_readings"), _aliases(spark, tables_dir),
-        scratch_folder(spark, "latest-stream"),
+        work_dir or scratch_folder(spark, "latest-stream"),
     )
 
 
-def stream_daily_pm25(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_daily_pm25(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     from airgrid.sources.tables import table_path
     from airgrid.streaming import readings
 
     return readings.stream_daily_pm25(
         spark, table_path(tables_dir, "raw_readings"), _aliases(spark, tables_dir),
-        scratch_folder(spark, "daily-stream"),
+        work_dir or scratch_folder(spark, "daily-stream"),
     )

@@ -146,8 +146,8 @@ FROM ({POLLUTANT_LONG_SQL}) GROUP BY 1, 2, 3, 4
 def peak_by_city(hourly: DataFrame, pollutants: list[str] | None = None) -> DataFrame:
     """Peak of each pollutant per place, ranked within the pollutant.
 
-    The rank window runs over the per-place peaks, one row per place, not
-    over readings.
+    Places are counted by peak, and only those counts are ranked; the ranks
+    are then joined back, so no task gets all places.
     """
     peaks = (
         pollutant_long(hourly, pollutants)
@@ -155,10 +155,13 @@ def peak_by_city(hourly: DataFrame, pollutants: list[str] | None = None) -> Data
         .groupBy("pollutant", "city")
         .agg(F.max("value").alias("peak_value"))
     )
-    w = Window.partitionBy("pollutant").orderBy(F.col("peak_value").desc())
-    return peaks.select(
-        "pollutant", "city", "peak_value", F.rank().over(w).cast("int").alias("peak_rank")
+    higher = Window.partitionBy("pollutant").orderBy(F.col("peak_value").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (
+        peaks.groupBy("pollutant", "peak_value")
+        .agg(F.count(F.lit(1)).alias("places"))
+        .select("pollutant", "peak_value", (F.coalesce(F.sum("places").over(higher), F.lit(0)) + 1).cast("int").alias("peak_rank"))
     )
+    return peaks.join(ranks, ["pollutant", "peak_value"]).select("pollutant", "city", "peak_value", "peak_rank")
 
 
 PEAK_BY_CITY_SQL = f"""

@@ -29,6 +29,7 @@ from airgrid import spec
 from airgrid.operators import cleaning, quantiles, timeseries
 from airgrid.operators.quality import ValidationError, assert_valid
 from airgrid.sources.scratch import materialize
+from airgrid.sources.versions import replace_table
 
 _MASK = "_nullmask"
 
@@ -107,15 +108,14 @@ def validated(run: CleaningRun, path: str | None = None) -> DataFrame:
 
     Fails when a measure is null everywhere, then checks the column list and
     order, nulls and key uniqueness on the written table, so a violation
-    publishes nothing.  Written to ``path`` when given (replacing it), else
-    to the shared scratch folder.
+    publishes nothing.  Replaces the table at ``path`` when given; else the rows
+    go to the shared scratch folder.
     """
     run.check()
-    if path is None:
-        table = materialize(run.clean.select(*spec.CLEAN_COLUMNS), "clean")
-    else:
-        run.clean.select(*spec.CLEAN_COLUMNS).write.mode("overwrite").parquet(path)
-        table = run.clean.sparkSession.read.parquet(path)
+    table = run.clean.select(*spec.CLEAN_COLUMNS)
+    if path is not None:
+        return replace_table(table, path, check=assert_valid)
+    table = materialize(table, "clean")
     assert_valid(table)
     return table
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airgrid.operators import cleaning
 from airgrid.plans.clean import CleaningRun, clean_sql, run_cleaning, validated
+from airgrid.sources.versions import replace_table
 
 
 def stage_raw_sources(raw: DataFrame, partner: DataFrame, path: str | None = None) -> DataFrame:
@@ -14,8 +15,7 @@ def stage_raw_sources(raw: DataFrame, partner: DataFrame, path: str | None = Non
     staged = cleaning.stage_raw_sources(raw, partner)
     if path is None:
         return staged
-    staged.write.mode("overwrite").parquet(path)
-    return staged.sparkSession.read.parquet(path)
+    return replace_table(staged, path)
 
 
 def arrival_order(staged: DataFrame) -> DataFrame:

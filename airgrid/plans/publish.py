@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from airgrid import spec
 from airgrid.operators.quality import assert_valid
 from airgrid.sources import files
 from airgrid.sources.scratch import materialize
+from airgrid.sources.versions import current_table, replace_table
 
 DATABASE = "air_quality_project"
 TABLE = "clean_air_weather"
@@ -41,38 +43,29 @@ def publish_clean_readings(
 
 
 PARTITION = "reading_date"
+DATED_SCHEMA = T.StructType([*spec.CLEAN_SCHEMA.fields, T.StructField(PARTITION, T.DateType())])
 
 
-def write_partitioned(df: DataFrame, path: str) -> None:
-    """Write an hourly table partitioned by reading date."""
-    (df.withColumn(PARTITION, F.to_date(spec.TIME)).write.mode("overwrite")
-     .partitionBy(PARTITION).parquet(path))
-
-
-def read_partitioned(spark, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*spec.CLEAN_COLUMNS)
+def write_by_date(hourly: DataFrame, path: str) -> None:
+    """Write an hourly table kept by reading date, replacing the dates it holds."""
+    replace_table(hourly.select(*spec.CLEAN_COLUMNS, F.to_date(spec.TIME).alias(PARTITION)), path, PARTITION)
 
 
 def merge_by_key(new: DataFrame, path: str, keys: list[str] | None = None) -> DataFrame:
-    """Upsert ``new`` into the date-partitioned table at ``path``; new rows win.
+    """Upsert ``new`` into the table kept by date at ``path``; new rows win.
 
-    Only the date partitions that ``new`` touches are read and rewritten
-    (dynamic partition overwrite).  The merged partitions are checkpointed
-    before the overwrite, so the write never reads the files it replaces.
-    Merging the same batch again leaves the table unchanged.
+    Only the dates that ``new`` touches are read and rewritten.  Merging the
+    same batch again leaves the table unchanged.
     """
     keys = keys or [spec.KEY, spec.TIME]
     spark = new.sparkSession
     incoming = new.select(*spec.CLEAN_COLUMNS).withColumn(PARTITION, F.to_date(spec.TIME))
-    dates = incoming.select(PARTITION).distinct()
-    current = spark.read.parquet(path)
-    touched = current.join(dates, PARTITION, "left_semi")
+    current = current_table(spark, path, DATED_SCHEMA, PARTITION)
+    touched = current.join(incoming.select(PARTITION).distinct(), PARTITION, "left_semi")
     # Copies of one key in the published table collapse to one row.
     kept = touched.join(incoming.select(*keys), keys, "left_anti").dropDuplicates(keys)
-    merged = materialize(kept.unionByName(incoming))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION).parquet(path))
-    return read_partitioned(spark, path)
+    replace_table(kept.unionByName(incoming), path, PARTITION)
+    return current_table(spark, path, DATED_SCHEMA, PARTITION).select(*spec.CLEAN_COLUMNS)
 
 
 def upsert_sql(new_rows_sql: str) -> str:

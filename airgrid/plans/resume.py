@@ -15,12 +15,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airgrid import spec
+from airgrid.operators.quality import assert_valid
 from airgrid.plans.clean import run_cleaning
-from airgrid.plans.publish import read_partitioned, write_partitioned
+from airgrid.sources.versions import current_table, replace_table
+from airgrid.streaming.common import read_or_empty
 from airgrid.streaming.readings import LatestReadings
 
 
@@ -36,12 +38,7 @@ def _paths(state_dir: str) -> dict[str, str]:
 def committed_files(spark: SparkSession, state_dir: str) -> DataFrame:
     """The commit log: one row per committed file."""
     path = _paths(state_dir)["commits"]
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:  # no commit yet
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], "source_file string, first_seq bigint")
+    return read_or_empty(spark, path, "source_file string, first_seq bigint")
 
 
 def resume_cleaning(
@@ -80,12 +77,8 @@ def resume_cleaning(
 
 
 def _published_count(spark: SparkSession, paths: dict[str, str]) -> int:
-    try:
-        return int(spark.read.parquet(paths["published"]).first()["files"])
-    except AnalysisException as error:  # never published
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return 0
+    """Committed files behind the published table; 0 before the first one."""
+    return current_table(spark, paths["published"], "files bigint").agg(F.max("files")).first()[0] or 0
 
 
 def _republish(spark: SparkSession, paths: dict[str, str], state_dir: str,
@@ -101,12 +94,10 @@ def _republish(spark: SparkSession, paths: dict[str, str], state_dir: str,
     if run.empty_measures() and not complete:
         return
     run.check()
-    write_partitioned(run.clean, paths["clean"])
-    spark.createDataFrame([(n_files,)], "files bigint").write.mode("overwrite").parquet(
-        paths["published"]
-    )
+    replace_table(run.clean.select(*spec.CLEAN_COLUMNS), paths["clean"], check=assert_valid)
+    replace_table(spark.createDataFrame([(n_files,)], "files bigint"), paths["published"])
 
 
 def published_clean(spark: SparkSession, state_dir: str) -> DataFrame:
     """The clean table as last republished."""
-    return read_partitioned(spark, _paths(state_dir)["clean"])
+    return current_table(spark, _paths(state_dir)["clean"], spec.CLEAN_SCHEMA)

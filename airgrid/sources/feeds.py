@@ -212,7 +212,10 @@ def request_url(requests: DataFrame) -> Column:
 
 
 def http_get(url: str, timeout: float = 30.0, attempts: int = 3) -> str:
-    """Body of a GET request; a failure becomes a JSON body with ``reason``."""
+    """Body of a GET request; a failure becomes a JSON body with ``reason``.
+
+    A service that is busy or failing (429 or 5xx) is asked again after a pause.
+    """
     import json
     import time
 
@@ -222,13 +225,17 @@ def http_get(url: str, timeout: float = 30.0, attempts: int = 3) -> str:
             with urllib.request.urlopen(url, timeout=timeout) as resp:
                 return resp.read().decode("utf-8", errors="replace")
         except urllib.error.HTTPError as e:
-            return e.read().decode("utf-8", errors="replace")
+            if i == attempts - 1 or (e.code != 429 and e.code < 500):
+                return e.read().decode("utf-8", errors="replace")
         except (urllib.error.URLError, OSError) as e:
             last = str(e)
+        if i < attempts - 1:
             time.sleep(min(2 ** i, 10))
     return json.dumps({"error": True, "reason": f"request failed: {last}"})
 
 
+BODIES_AT_ONCE = 50
+
 PAYLOAD_SCHEMA = T.StructType(
     [
         T.StructField("fetch_id", T.LongType()),
@@ -270,15 +277,18 @@ def fetch_payloads(
 
         import pandas as pd
 
-        for pdf in batches:
-            bodies, stamps = [], []
-            for url, archived in zip(pdf["url"], pdf["_archived"]):
-                stamps.append(datetime.datetime.now())
-                bodies.append(archived if isinstance(archived, str) else transport(url))
-            yield pd.DataFrame({
-                "fetch_id": pdf["fetch_id"], "run_id": pdf["run_id"], "city": pdf["city"],
-                "feed": pdf["feed"], "requested_at": stamps, "body": bodies,
-            })
+        for batch in batches:
+            # Few bodies at a time, as each may be long.
+            for start in range(0, len(batch), BODIES_AT_ONCE):
+                pdf = batch.iloc[start:start + BODIES_AT_ONCE]
+                bodies, stamps = [], []
+                for url, archived in zip(pdf["url"], pdf["_archived"]):
+                    stamps.append(datetime.datetime.now())
+                    bodies.append(archived if isinstance(archived, str) else transport(url))
+                yield pd.DataFrame({
+                    "fetch_id": pdf["fetch_id"], "run_id": pdf["run_id"], "city": pdf["city"],
+                    "feed": pdf["feed"], "requested_at": stamps, "body": bodies,
+                })
 
     return planned.repartition(n, "url").mapInPandas(fetch, PAYLOAD_SCHEMA)
 

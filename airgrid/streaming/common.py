@@ -1,4 +1,4 @@
-"""Shared pieces of the streaming jobs: sources, runs and date-partitioned state."""
+"""Shared pieces of the streaming jobs: sources and runs."""
 
 from __future__ import annotations
 
@@ -48,10 +48,3 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
-
-
-def overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
-    """Replace only the partitions of ``path`` that ``df`` holds rows for."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(path))
-

@@ -9,8 +9,8 @@ State lives in two date-partitioned tables under a work folder:
 
 Each micro-batch merges its contents into the dates it touches (keeping the
 smallest ``_seq`` per content) and recomputes those dates' winners.  Both
-merges are idempotent, so a replayed batch leaves the state unchanged.  The
-merged partitions are checkpointed before they overwrite their own source.
+merges are idempotent, so a replayed batch leaves the state unchanged, and a
+stop while writing leaves the state before the batch.
 """
 
 from __future__ import annotations
@@ -24,13 +24,8 @@ from pyspark.sql import types as T
 
 from airgrid import spec
 from airgrid.operators import cleaning
-from airgrid.sources.scratch import materialize
-from airgrid.streaming.common import (
-    file_stream,
-    overwrite_partitions,
-    read_or_empty,
-    run_available,
-)
+from airgrid.sources.versions import current_table, replace_table
+from airgrid.streaming.common import file_stream, run_available
 
 DATE = "reading_date"
 CONTENT_SCHEMA = T.StructType(
@@ -65,20 +60,18 @@ class LatestReadings:
         fresh = cleaning.drop_exact_duplicates(self.typed(batch)).drop("_copies")
         fresh = fresh.withColumn(DATE, F.to_date("timestamp"))
         dates = fresh.select(DATE).distinct()
-        old = read_or_empty(spark, self.contents, CONTENT_SCHEMA).join(dates, DATE, "left_semi")
+        old = current_table(spark, self.contents, CONTENT_SCHEMA, DATE).join(dates, DATE, "left_semi")
         merged = (
             old.unionByName(fresh)
             .groupBy("city", "timestamp", *spec.MEASURES, DATE)
             .agg(F.min("_seq").alias("_seq"))
         )
-        merged = materialize(merged)
-        overwrite_partitions(merged, self.contents, DATE)
+        merged = replace_table(merged, self.contents, DATE)
         winners = cleaning.keep_last(merged.drop(DATE)).drop("_contents")
-        overwrite_partitions(winners.withColumn(DATE, F.to_date("timestamp")), self.current, DATE)
+        replace_table(winners.withColumn(DATE, F.to_date("timestamp")), self.current, DATE)
 
     def state(self, spark: SparkSession) -> DataFrame:
-        schema = T.StructType([f for f in CONTENT_SCHEMA.fields])
-        return read_or_empty(spark, self.current, schema).select(*CURRENT_COLUMNS)
+        return current_table(spark, self.current, CONTENT_SCHEMA, DATE).select(*CURRENT_COLUMNS)
 
 
 def _raw_schema(spark: SparkSession, source: str):
@@ -132,27 +125,27 @@ class DailyPm25(LatestReadings):
         super().__call__(batch, batch_id)
         spark = batch.sparkSession
         seen = batch.agg(F.max("ingested_at").alias("t")).first()["t"]
-        previous = read_or_empty(spark, self.clock, "t timestamp_ntz").agg(F.max("t")).first()[0]
+        previous = current_table(spark, self.clock, "t timestamp_ntz").agg(F.max("t")).first()[0]
         clock = max([t for t in (seen, previous) if t is not None], default=None)
         if clock is None:
             return
-        spark.createDataFrame([(clock,)], "t timestamp_ntz").write.mode("overwrite").parquet(self.clock)
+        replace_table(spark.createDataFrame([(clock,)], "t timestamp_ntz"), self.clock)
         self.emit(spark, clock.date() - datetime.timedelta(days=ON_TIME_DAYS))
 
     def unwritten(self, spark: SparkSession) -> DataFrame:
         """Current readings of the days that the output doesn't have yet."""
-        done = read_or_empty(spark, self.output, DAILY_SCHEMA).select(DATE).distinct()
-        return read_or_empty(spark, self.current, CONTENT_SCHEMA).join(done, DATE, "left_anti")
+        done = current_table(spark, self.output, DAILY_SCHEMA, DATE).select(DATE).distinct()
+        return current_table(spark, self.current, CONTENT_SCHEMA, DATE).join(done, DATE, "left_anti")
 
     def emit(self, spark: SparkSession, last_closed: datetime.date) -> None:
         """Write the daily rows of closed days not yet written."""
         days = self.unwritten(spark).where(F.col(DATE) <= F.lit(last_closed))
-        overwrite_partitions(daily_pm25(days.drop(DATE)), self.output, DATE)
+        replace_table(daily_pm25(days.drop(DATE)), self.output, DATE)
 
     def result(self, spark: SparkSession) -> DataFrame:
         """The final rows of closed days and, so far, those of open days."""
         columns = ["city", DATE, "avg_pm25", "n_readings"]
-        closed = read_or_empty(spark, self.output, DAILY_SCHEMA).select(*columns)
+        closed = current_table(spark, self.output, DAILY_SCHEMA, DATE).select(*columns)
         return closed.unionByName(daily_pm25(self.unwritten(spark).drop(DATE)).select(*columns))
 
 

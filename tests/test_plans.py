@@ -31,3 +31,10 @@ def test_dedupe_uses_partial_hash_aggregation(spark):
     p = plan(jobs.dedupe_readings(spark, data_dir("sf0.001")))
     assert p.count("HashAggregate") >= 4
     assert "SortAggregate" not in p and "Window" not in p
+
+
+def test_peaks_are_ranked_without_gathering_all_places(spark):
+    p = plan(jobs.peak_by_city(spark, data_dir("sf0.001")))
+    window = p.index("Window [")
+    # Below the ranking, places are already counted by peak.
+    assert "keys=[pollutant" in p[window:] and "peak_value" in p[window:].split("HashAggregate(keys=", 2)[1]

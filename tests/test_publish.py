@@ -42,7 +42,7 @@ def test_merge_is_idempotent_and_new_rows_win(spark, scratch):
     d = data_dir("sf0.001")
     target = os.path.join(scratch, "hourly")
     hourly = read_table(spark, d, "hourly_readings")
-    publish.write_partitioned(hourly, target)
+    publish.write_by_date(hourly, target)
     new = jobs.clean_readings(spark, d)
     once = rows(publish.merge_by_key(new, target))
     twice = rows(publish.merge_by_key(new, target))
