@@ -6,7 +6,9 @@ long table (city, timestamp, pollutant, value) and aggregates over it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airgrid import spec
@@ -117,18 +119,24 @@ FROM ({POLLUTANT_LONG_SQL}) GROUP BY pollutant
 def pollutant_trend(hourly: DataFrame, pollutants: list[str] | None = None) -> DataFrame:
     """Mean of each pollutant per place by month and by day, for a drill-down chart.
 
-    Each long row is tagged with both of its periods and aggregated once.
+    Readings are first summed per place and day.  Only those sums are turned
+    into rows per pollutant and added up by month.
     """
-    day = reading_date(F.col("timestamp"))
+    pollutants = pollutants or spec.POLLUTANTS
+    sums = [
+        F.struct(F.lit(p).alias("pollutant"), F.sum(p).alias("total"), F.count(p).alias("n")) for p in pollutants
+    ]
     levels = F.array(
-        F.struct(F.lit("month").alias("level"), F.trunc(day, "month").alias("period_start")),
-        F.struct(F.lit("day").alias("level"), day.alias("period_start")),
+        F.struct(F.lit("month").alias("level"), F.trunc("day", "month").cast("date").alias("period_start")),
+        F.struct(F.lit("day").alias("level"), F.col("day").alias("period_start")),
     )
     return (
-        pollutant_long(hourly, pollutants)
-        .select("city", "pollutant", "value", F.inline(levels))
+        hourly.groupBy("city", reading_date(F.col("timestamp")).alias("day"))
+        .agg(F.array(*sums).alias("sums"))
+        .select("city", "day", F.inline("sums"))
+        .select("city", "pollutant", "total", "n", F.inline(levels))
         .groupBy("city", "pollutant", "level", "period_start")
-        .agg(F.avg("value").alias("avg_value"))
+        .agg(F.try_divide(F.sum("total"), F.sum("n")).alias("avg_value"))
     )
 
 
@@ -143,18 +151,20 @@ FROM ({POLLUTANT_LONG_SQL}) GROUP BY 1, 2, 3, 4
 """
 
 
+def _by_city(hourly: DataFrame, measure: Callable[[str], Column], name: str, pollutants: list[str] | None) -> DataFrame:
+    """(city, pollutant, ``name``): aggregated over the readings as they are, then one row per pollutant."""
+    pollutants = pollutants or spec.POLLUTANTS
+    wide = hourly.groupBy("city").agg(*[measure(p).alias(p) for p in pollutants])
+    return wide.unpivot(["city"], pollutants, variableColumnName="pollutant", valueColumnName=name)
+
+
 def peak_by_city(hourly: DataFrame, pollutants: list[str] | None = None) -> DataFrame:
     """Peak of each pollutant per place, ranked within the pollutant.
 
     Places are counted by peak, and only those counts are ranked; the ranks
     are then joined back, so no task gets all places.
     """
-    peaks = (
-        pollutant_long(hourly, pollutants)
-        .where(F.col("value").isNotNull())
-        .groupBy("pollutant", "city")
-        .agg(F.max("value").alias("peak_value"))
-    )
+    peaks = _by_city(hourly, F.max, "peak_value", pollutants).where(F.col("peak_value").isNotNull())
     higher = Window.partitionBy("pollutant").orderBy(F.col("peak_value").desc()).rowsBetween(Window.unboundedPreceding, -1)
     ranks = (
         peaks.groupBy("pollutant", "peak_value")
@@ -196,11 +206,7 @@ def hotspots(
     the join to the locations table is left to the planner, which broadcasts
     it only when its measured size allows.
     """
-    means = (
-        pollutant_long(hourly, pollutants)
-        .groupBy("city", "pollutant")
-        .agg(F.avg("value").alias("avg_value"))
-    )
+    means = _by_city(hourly, F.avg, "avg_value", pollutants)
     worst = means.groupBy("pollutant").agg(F.max("avg_value").alias("worst"))
     coords = locations.select("city", "lat", "lon")
     return (

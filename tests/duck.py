@@ -22,7 +22,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
@@ -33,18 +33,28 @@ def _norm(v):
     return v
 
 
+def _order(row):
+    """Floats are rounded here only, so that two engines' last digits don't change the order."""
+    values = (round(x, 6) if isinstance(x, float) else x for x in row)
+    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in values)
+
+
+def _sorted(records):
+    return sorted((tuple(_norm(x) for x in r) for r in records), key=_order)
+
+
 def rows_of(records):
-    out = [tuple(_norm(x) for x in r) for r in records]
-    return sorted(out, key=lambda t: tuple((x is None, str(type(x)), x if x is not None else 0) for x in t))
+    """Sorted rows with rounded floats, for comparison with ``==``."""
+    return [tuple(round(x, 6) if isinstance(x, float) else x for x in r) for r in _sorted(records)]
 
 
-def assert_same(spark_df, con, sql, abs_tol=1e-6):
+def assert_same(spark_df, con, sql, abs_tol=1e-9):
     """Same columns and the same multiset of rows, floats within ``abs_tol``."""
     got_cols = spark_df.columns
     rel = con.sql(sql)
     assert list(rel.columns) == got_cols, (rel.columns, got_cols)
-    got = rows_of([tuple(r) for r in spark_df.collect()])
-    want = rows_of(rel.fetchall())
+    got = _sorted([tuple(r) for r in spark_df.collect()])
+    want = _sorted(rel.fetchall())
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
         for a, b in zip(g, w):

@@ -159,6 +159,12 @@ def test_ranks_at_the_border_of_repeated_values(spark):
     assert list(got.values()) == [0.0, 0.0, 1.0, 1.0, 0.0, 1.0, 2.0, 3.0]
 
 
+def test_places_from_a_mapping(spark):
+    from airgrid.sources.tables import locations_frame
+
+    assert [tuple(r) for r in locations_frame(spark, {"New Tarn": (12, -3.5)}).collect()] == [("New Tarn", 12.0, -3.5)]
+
+
 def test_aliases_replace_old_names(spark):
     from airgrid.sources.tables import alias_frame
 
