@@ -4,7 +4,8 @@ Texts become templates: numbers, names and units turn into typed placeholders.
 Windows of template words are hashed and joined with the benchmark's.  Where a
 matched window has placeholders, the values behind them are compared: a
 re-parameterised question puts one value everywhere the benchmark had another,
-while a chance match doesn't.
+while a chance match doesn't.  Values are compared within one occurrence of the
+question, as a document may hold it several times with different values.
 """
 
 from __future__ import annotations
@@ -87,12 +88,12 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``coverage`` is the share of the item's windows that the document has and
     ``consistency`` the share of its numbers, names and units that stand for
-    one value each; 1 where it has none.  Documents without a leak, null and
+    one value each where it is most consistent; 1 where it has none.  Documents without a leak, null and
     empty texts, and items shorter than a window give no rows.  Repeated rows
     of a document count once.
     """
     items = materialize(benchmark_windows(benchmark), "benchmark-windows")
-    sizes = items.groupBy("item_id").agg(F.countDistinct("hash").alias("windows"))
+    sizes = items.groupBy("item_id").agg(F.countDistinct("hash").alias("windows"), (F.max("at") + 1).alias("width"))
     # A document's windows stay where they are; the benchmark's are sent to them.
     cut = template_words(docs.select("doc_id", "text")).select(
         "doc_id", F.posexplode(_windows("template")).alias("pos", "hash")
@@ -103,41 +104,69 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .agg(F.countDistinct("hash").alias("matched"))
         .join(sizes, "item_id")
         .withColumn("coverage", F.col("matched") / F.col("windows"))
-        .where((F.col("coverage") >= COVERAGE) & (F.col("matched") >= F.least("windows", F.lit(FEW_WINDOWS))))
-        .select("doc_id", "item_id", "coverage")
+        .where(_enough())
+        .select("doc_id", "item_id", "coverage", "windows", "width")
     )
     covered = materialize(covered, "benchmark-covered")
     return (
-        covered.join(_consistency(docs, found, items, covered), ["doc_id", "item_id"], "left")
-        .withColumn("consistency", F.coalesce("consistency", F.lit(1.0)))
+        covered.select("doc_id", "item_id", "coverage")
+        .join(_consistency(docs, found, items, covered), ["doc_id", "item_id"])
         .where(F.col("consistency") >= CONSISTENT)
     )
 
 
-def _consistency(docs: DataFrame, found: DataFrame, items: DataFrame, covered: DataFrame) -> DataFrame:
-    """(doc_id, item_id, consistency) of matches that have placeholders."""
-    slotted = (
-        items.where(F.size("slots") > 0)
-        .join(found, ["item_id", "at", "hash"])
-        .join(covered.select("doc_id", "item_id"), ["doc_id", "item_id"])
-        .select("doc_id", "item_id", "pos", "item_words", "slots")
+def _enough() -> Column:
+    """Whether ``matched`` of an item's ``windows`` make a leak."""
+    return (F.col("matched") / F.col("windows") >= COVERAGE) & (
+        F.col("matched") >= F.least("windows", F.lit(FEW_WINDOWS))
     )
-    values = (
-        lookup_join(docs.select("doc_id", "text"), slotted, "doc_id", "inner")
-        .transform(template_words)
-        .withColumn("slot", F.explode("slots"))
-        .select(
-            "doc_id",
-            "item_id",
-            F.expr("item_words[slot]").alias("value"),
-            F.expr("words[pos + slot]").alias("stands_for"),
+
+
+def _occurrences(found: DataFrame, covered: DataFrame) -> DataFrame:
+    """(doc_id, item_id, part, at, hash, pos): matched windows by occurrence of the item.
+
+    Windows of an unedited occurrence have one distance between their places in
+    the document and in the item.  Inserted or missing words shift it a little,
+    so distances are dealt into ranges as wide as the item, twice and half a
+    range apart: one of the two keeps an occurrence together and its neighbours
+    out.  Part 0 is the whole document, for items whose pieces lie far apart.
+    A window that matches several times in a part goes with most of the others.
+    """
+    parts = "array('0', concat('a', floor(start / width)), concat('b', floor(start / width + 0.5)))"
+    return (
+        found.join(covered.drop("coverage"), ["doc_id", "item_id"])
+        .withColumn("start", F.col("pos") - F.col("at"))
+        .groupBy("doc_id", "item_id", "windows", "width", "start")
+        .agg(F.collect_set(F.struct("at", "hash")).alias("aligned"))
+        .withColumn("part", F.explode(F.expr(parts)))
+        .select("*", F.inline("aligned"))
+        .groupBy("doc_id", "item_id", "windows", "part", "at", "hash")
+        .agg(F.max_by("start", F.struct(F.size("aligned"), -F.col("start"))).alias("start"))
+        .groupBy("doc_id", "item_id", "windows", "part")
+        .agg(
+            F.countDistinct("hash").alias("matched"),
+            F.collect_set(F.struct("at", "hash", (F.col("start") + F.col("at")).alias("pos"))).alias("places"),
         )
+        .where((F.col("part") == "0") | _enough())
+        .select("doc_id", "item_id", "part", F.inline("places"))
     )
+
+
+def _consistency(docs: DataFrame, found: DataFrame, items: DataFrame, covered: DataFrame) -> DataFrame:
+    """(doc_id, item_id, consistency) of each item's most consistent occurrence."""
+    placed = _occurrences(found, covered).join(items, ["item_id", "at", "hash"])
+    texts = lookup_join(docs.select("doc_id", "text"), covered.select("doc_id").distinct(), "doc_id", "left_semi")
+    pairs = "transform(slots, s -> named_struct('value', item_words[s], 'stands_for', words[pos + s]))"
     return (
-        values.groupBy("doc_id", "item_id", "value")
+        lookup_join(template_words(texts), placed, "doc_id", "inner")
+        .select("doc_id", "item_id", "part", F.expr(pairs).alias("pairs"))
+        .select("doc_id", "item_id", "part", F.inline_outer("pairs"))
+        .groupBy("doc_id", "item_id", "part", "value")
         .agg((F.min("stands_for") == F.max("stands_for")).cast("double").alias("single"))
+        .groupBy("doc_id", "item_id", "part")
+        .agg(F.coalesce(F.avg("single"), F.lit(1.0)).alias("consistency"))
         .groupBy("doc_id", "item_id")
-        .agg(F.avg("single").alias("consistency"))
+        .agg(F.max("consistency").alias("consistency"))
     )
 
 

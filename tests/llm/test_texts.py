@@ -93,6 +93,19 @@ def test_reparameterised_questions_are_leaks(spark):
     assert {r["doc_id"] for r in decontamination.drop_leaks(docs, benchmark).collect()} == {3, 4, 5, 6}
 
 
+def test_questions_repeated_with_other_values_are_leaks(spark):
+    """Made-up variants of one question in one document; mixed-up values stay a chance match."""
+    ask = "if {0} buys {1} apples for {2} dollars each then how much does she pay when {0} gives away {1} apples"
+    item = ask.format("Anna", 12, 3)
+    variants = ". ".join(["so " + ask.format(n, i + 20, i + 50) for i, n in enumerate(["Maria", "Ida", "Eva"])])
+    inserted = ask.format("Maria", 40, 7).replace("then how", "then tell me how") + ". " + ask.format("Ida", 41, 8)
+    mixed = "if Bob buys 5 apples for 6 dollars each then how much does she pay when Carl gives away 8 apples"
+    rows = [(1, variants), (2, f"so {item}. {mixed}"), (3, inserted), (4, f"{mixed}. They say Bob buys 5 apples for fun")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert sorted(r["doc_id"] for r in decontamination.leaks(docs, benchmark).collect()) == [1, 2, 3]
+
+
 def test_spot_signatures(spark):
     text = "the quick fox jumps over a lazy dog and the hen is in the old barn of a farmer"
     rows = [(text, text), (text, text[:60] + " something else entirely"), (text, "other words the same way"), ("", None), ("x", "")]
