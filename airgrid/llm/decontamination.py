@@ -65,22 +65,46 @@ def _windows(template: str) -> Column:
     return F.expr(f"if({last} < 0, array(), transform(sequence(0, greatest({last}, 0)), i -> xxhash64({at})))")
 
 
+def _literal_windows(size: str) -> Column:
+    """Hashes of all windows of ``size`` words as written, but for capitals, by position."""
+    last = f"size(words) - {size}"
+    return F.expr(
+        f"if({last} < 0 OR words[0] = '', array(), transform(sequence(0, greatest({last}, 0)), "
+        f"i -> xxhash64(transform(slice(words, i + 1, {size}), w -> lower(w)))))"
+    )
+
+
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """(item_id, at, hash, item_words, slots): windows with enough plain words.
+    """(item_id, at, hash, item_words, slots, literal): windows with enough plain words.
 
-    ``slots`` has the places of the placeholders in the window.
+    ``slots`` has the places of the placeholders in the window.  An item without
+    such a window has windows of its words as written instead, and ``literal``
+    is their length: the item's own where it is shorter than a window.
     """
-    cut = template_words(benchmark.select("item_id", "text").distinct()).select(
-        "item_id", "words", "template", F.posexplode(_windows("template")).alias("at", "hash")
-    )
+    texts = template_words(benchmark.select("item_id", "text").distinct())
+    cut = texts.select("item_id", "words", "template", F.posexplode(_windows("template")).alias("at", "hash"))
     part = F.slice("template", F.col("at") + 1, WINDOW_WORDS)
     slots = F.expr(f"filter(sequence(0, {WINDOW_WORDS - 1}), i -> part[i] LIKE '#%')")
-    return (
+    templates = (
         cut.withColumn("part", part)
         .withColumn("slots", slots)
         .where(F.size("slots") <= WINDOW_WORDS - PLAIN_WORDS)
-        .select("item_id", "at", "hash", F.slice("words", F.col("at") + 1, WINDOW_WORDS).alias("item_words"), "slots")
+        .select(
+            "item_id",
+            "at",
+            "hash",
+            F.slice("words", F.col("at") + 1, WINDOW_WORDS).alias("item_words"),
+            "slots",
+            F.lit(None).cast("int").alias("literal"),
+        )
     )
+    literals = (
+        texts.join(templates.select("item_id").distinct(), "item_id", "left_anti")
+        .withColumn("literal", F.least(F.size("words"), F.lit(WINDOW_WORDS)))
+        .select("item_id", "words", "literal", F.posexplode(_literal_windows("literal")).alias("at", "hash"))
+        .select("item_id", "at", "hash", F.col("words").alias("item_words"), F.expr("cast(array() AS array<int>)").alias("slots"), "literal")
+    )
+    return templates.unionByName(literals)
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -88,16 +112,25 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``coverage`` is the share of the item's windows that the document has and
     ``consistency`` the share of its numbers, names and units that stand for
-    one value each where it is most consistent; 1 where it has none.  Documents without a leak, null and
-    empty texts, and items shorter than a window give no rows.  Repeated rows
-    of a document count once.
+    one value each where it is most consistent; 1 where it has none.  Items too
+    short or too full of values for a template are found as they are written.
+    Documents without a leak and null and empty texts give no rows.  Repeated
+    rows of a document count once.
     """
     items = materialize(benchmark_windows(benchmark), "benchmark-windows")
-    sizes = items.groupBy("item_id").agg(F.countDistinct("hash").alias("windows"), (F.max("at") + 1).alias("width"))
-    # A document's windows stay where they are; the benchmark's are sent to them.
-    cut = template_words(docs.select("doc_id", "text")).select(
-        "doc_id", F.posexplode(_windows("template")).alias("pos", "hash")
+    sizes = items.groupBy("item_id").agg(
+        F.countDistinct("hash").alias("windows"),
+        (F.max("at") + 1).alias("width"),
+        F.max(F.size("slots") > 0).alias("slotted"),
     )
+    # A document's windows stay where they are; the benchmark's are sent to them.
+    literal = [r[0] for r in items.select("literal").where("literal IS NOT NULL").distinct().collect()]
+    cut = template_words(docs.select("doc_id", "text"))
+    if literal:
+        kinds = F.array(_windows("template"), *[_literal_windows(str(n)) for n in sorted(literal)])
+        cut = cut.select("doc_id", F.explode(kinds).alias("hashes")).select("doc_id", F.posexplode("hashes").alias("pos", "hash"))
+    else:
+        cut = cut.select("doc_id", F.posexplode(_windows("template")).alias("pos", "hash"))
     found = materialize(lookup_join(cut, items.select("hash", "item_id", "at"), "hash", "inner"), "benchmark-matches")
     covered = (
         found.groupBy("doc_id", "item_id")
@@ -105,12 +138,13 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .join(sizes, "item_id")
         .withColumn("coverage", F.col("matched") / F.col("windows"))
         .where(_enough())
-        .select("doc_id", "item_id", "coverage", "windows", "width")
+        .select("doc_id", "item_id", "coverage", "windows", "width", "slotted")
     )
     covered = materialize(covered, "benchmark-covered")
     return (
         covered.select("doc_id", "item_id", "coverage")
-        .join(_consistency(docs, found, items, covered), ["doc_id", "item_id"])
+        .join(_consistency(docs, found, items, covered), ["doc_id", "item_id"], "left")
+        .withColumn("consistency", F.coalesce("consistency", F.lit(1.0)))
         .where(F.col("consistency") >= CONSISTENT)
     )
 
@@ -134,7 +168,7 @@ def _occurrences(found: DataFrame, covered: DataFrame) -> DataFrame:
     """
     parts = "array('0', concat('a', floor(start / width)), concat('b', floor(start / width + 0.5)))"
     return (
-        found.join(covered.drop("coverage"), ["doc_id", "item_id"])
+        found.join(covered.drop("coverage", "slotted"), ["doc_id", "item_id"])
         .withColumn("start", F.col("pos") - F.col("at"))
         .groupBy("doc_id", "item_id", "windows", "width", "start")
         .agg(F.collect_set(F.struct("at", "hash")).alias("aligned"))
@@ -153,10 +187,18 @@ def _occurrences(found: DataFrame, covered: DataFrame) -> DataFrame:
 
 
 def _consistency(docs: DataFrame, found: DataFrame, items: DataFrame, covered: DataFrame) -> DataFrame:
-    """(doc_id, item_id, consistency) of each item's most consistent occurrence."""
-    placed = _occurrences(found, covered).join(items, ["item_id", "at", "hash"])
-    texts = lookup_join(docs.select("doc_id", "text"), covered.select("doc_id").distinct(), "doc_id", "left_semi")
-    pairs = "transform(slots, s -> named_struct('value', item_words[s], 'stands_for', words[pos + s]))"
+    """(doc_id, item_id, consistency) of the most consistent occurrence of each item that has placeholders."""
+    valued = covered.where("slotted")
+    asked = "transform(slots, s -> named_struct('value', item_words[s], 'place', pos + s))"
+    placed = (
+        _occurrences(found, valued)
+        .join(items, ["item_id", "at", "hash"])
+        .groupBy("doc_id", "item_id", "part")
+        .agg(F.flatten(F.collect_list(F.expr(asked))).alias("asked"))
+    )
+    placed = materialize(placed, "benchmark-values")
+    texts = lookup_join(docs.select("doc_id", "text"), placed.select("doc_id").distinct(), "doc_id", "left_semi")
+    pairs = "transform(asked, a -> named_struct('value', a.value, 'stands_for', words[a.place]))"
     return (
         lookup_join(template_words(texts), placed, "doc_id", "inner")
         .select("doc_id", "item_id", "part", F.expr(pairs).alias("pairs"))

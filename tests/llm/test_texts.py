@@ -106,6 +106,17 @@ def test_questions_repeated_with_other_values_are_leaks(spark):
     assert sorted(r["doc_id"] for r in decontamination.leaks(docs, benchmark).collect()) == [1, 2, 3]
 
 
+def test_items_without_a_template_are_found_as_written(spark):
+    """Made-up items that are short or mostly numbers."""
+    items = [(1, "What is 17 * 24 + 3?"), (2, "Name Saturn's moons"), (3, "2 4 8 16 32 64 128 256 512"), (4, "?")]
+    rows = [(1, "Quiz: what is 17 * 24 + 3? Easy."), (2, "now name Saturn's moons"), (3, "so 2 4 8 16 32 64 128 256 512")]
+    rows += [(4, "What is 18 * 24 + 3?"), (5, "Saturn's moons have a name"), (6, "2 4 6 8 10"), (7, ""), (8, "!")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.leaks(docs, benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(1, 1), (2, 2), (3, 3)]
+
+
 def test_spot_signatures(spark):
     text = "the quick fox jumps over a lazy dog and the hen is in the old barn of a farmer"
     rows = [(text, text), (text, text[:60] + " something else entirely"), (text, "other words the same way"), ("", None), ("x", "")]
