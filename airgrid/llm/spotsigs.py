@@ -39,18 +39,31 @@ def _chains(text: Column) -> Column:
     return F.transform(found, lambda c: F.regexp_replace(c, rf" (?:{anchors}|{'|'.join(FILLERS)})(?= )", ""))
 
 
+def _all_chains(text: Column) -> Column:
+    """Hashes of the chains that begin at every word, common or not."""
+    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}]++", " ")), " ")
+    starts = lambda w: F.sequence(F.lit(1), F.greatest(F.size(w) - CHAIN_WORDS + 1, F.lit(1)))
+    chains = lambda w: F.transform(starts(w), lambda i: F.xxhash64(F.slice(w, i, CHAIN_WORDS)))
+    # Inside the lambda the words have a name, so they are split once.
+    return F.transform(F.array(words), lambda w: F.when(F.size(w) >= CHAIN_WORDS, chains(w)).otherwise(F.array().cast("array<bigint>")))[0]
+
+
 def fingerprint(text: Column) -> Column:
     """The text's signatures as sorted 32-bit hex hashes with spaces between.
 
-    A text without a chain has one signature, of the whole text, so it is like
-    equal texts only.  A null text counts as empty.
+    A text without a chain behind an anchor word, such as a table or a text in
+    another language, has the chains of all its words.  Where it has none either,
+    its one signature is of the whole text, so it is like equal texts only.  A
+    null text counts as empty.
     """
     text = F.coalesce(text, F.lit(""))
     chains = _chains(text)
     whole = F.array(F.xxhash64(text, F.lit("whole")))
-    hashes = F.array_distinct(F.transform(chains, lambda c: F.xxhash64(c)))
-    # Inside the lambda the chains have a name, so they are extracted once.
-    signatures = F.transform(F.array(hashes), lambda h: F.when(F.size(h) > 0, h).otherwise(whole))[0]
+    hashes = F.transform(chains, lambda c: F.xxhash64(c))
+    every = F.transform(F.array(_all_chains(text)), lambda h: F.when(F.size(h) > 0, h).otherwise(whole))[0]
+    # Inside the lambda the chains have a name, so they are extracted once.  The
+    # first belongs to the text's beginning; only further ones have an anchor word.
+    signatures = F.transform(F.array(hashes), lambda h: F.when(F.size(h) > 1, h).otherwise(every))[0]
     short = F.transform(signatures, lambda h: F.lower(F.right(F.lpad(F.hex(h), 16, F.lit("0")), F.lit(8))))
     return F.array_join(F.array_sort(F.array_distinct(short)), " ")
 

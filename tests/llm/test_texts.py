@@ -127,6 +127,14 @@ def test_spot_signatures(spark):
     assert same == empty == 1.0 and 0.3 < edited < 1.0 and other == apart == 0.0
 
 
+def test_tables_that_begin_alike_differ(spark):
+    rows = [("SKU | Price\nx1 | 20\nx2 | 30\nx3 | 45", "SKU | Price\nbolt | 7\nnut | 8\nscrew | 9")]
+    df = spark.createDataFrame(rows, "a string, b string").withColumn("c", F.concat("a", F.lit("\nx4 | 50")))
+    near = lambda b: spotsigs.likeness(spotsigs.fingerprint(F.col("a")), spotsigs.fingerprint(F.col(b)))
+    other, longer = df.select(near("b"), near("c")).first()
+    assert other < 0.3 and 0.5 < longer < 1.0
+
+
 def test_revisits_find_the_latest_earlier_response(spark):
     tag = lambda e, n: {"etag": e, "content-length": n, "date": n}
     rows = [
