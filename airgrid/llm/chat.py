@@ -22,7 +22,7 @@ Template = Callable[[list[Turn]], str]
 
 START, END = "<|im_start|>", "<|im_end|>"
 PROBE = "\ue000"
-# Turns before the current one that the template gets to see.
+# Turns before the current one that a template gets to see if it treats each turn alone.
 CONTEXT_TURNS = 16
 LOSS_ROLE = "assistant"
 
@@ -50,6 +50,9 @@ def marked_turns(turns: list[Turn]) -> str:
     return "".join(f"{START}{escape_role(role)}\n{escape(text)}{END}\n" for role, text in turns)
 
 
+marked_turns.each_turn_alone = True
+
+
 def read_turn(piece: str) -> Turn:
     """The turn that ``marked_turns`` wrote as ``piece``."""
     role, _, text = piece[len(START) : piece.rindex(END)].partition("\n")
@@ -71,7 +74,7 @@ def locate(context: list[Turn], turn: Turn, before: str, template: Template) ->
 
 
 def format_turns(
-    turns: DataFrame, template: Template = marked_turns, context_turns: int = CONTEXT_TURNS
+    turns: DataFrame, template: Template = marked_turns, context_turns: int | None = None
 ) -> DataFrame:
     """Format conversations turn by turn, in order.
 
@@ -83,9 +86,13 @@ def format_turns(
     and rewritten.  Joined in order, a conversation's pieces are its whole
     output, unless a piece is marked as rewritten.
 
-    Conversations of any length stream through a task; the template sees the
-    last ``context_turns`` turns.  Rewriting further back goes unnoticed.
+    The template sees all turns so far.  One whose attribute ``each_turn_alone``
+    is true sees the last few only, so that conversations of any length stream
+    through a task.  ``context_turns`` sets another number for any template;
+    rewriting further back then goes unnoticed.
     """
+    if context_turns is None and getattr(template, "each_turn_alone", False):
+        context_turns = CONTEXT_TURNS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, context, before = object(), deque(maxlen=context_turns), ""

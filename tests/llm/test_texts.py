@@ -56,6 +56,18 @@ def test_template_that_rewrites_history_is_reported():
     assert not chat.locate([], ("user", "x"), "", forgetful)[3]
 
 
+def test_templates_see_the_whole_conversation(spark):
+    """A made-up template that shows the first turn's text and, from turn 30 on, drops it."""
+    def template(turns):
+        return "".join(f"[{turns[0][1] if len(turns) < 30 or i else '-'}:{t}]" for i, (_, t) in enumerate(turns))
+
+    rows = [(1, i, "user", f"t{i}") for i in range(35)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = chat.format_turns(turns, template).collect()
+    assert [i for i, r in enumerate(found) if r["rewritten"]] == [29]
+    assert found[25]["piece"] == "[t0:t25]"
+
+
 def test_personal_data_places(spark):
     """Made-up addresses and numbers; places are compared with a plain scan."""
     text = "é a@b.c_d@e.f +1 (234) 555-7890 or 1.2.3.4.5.6.7.8 256.1.1.1 card 4111 1111 1111 1111 or 1..2.3.4.5 " + "x" * 50
