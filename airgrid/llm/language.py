@@ -23,8 +23,15 @@ ORDER = 4  # characters in the longest n-gram, of 8 bits each
 FIT_DOCUMENTS = 3000
 # One labelled document in so many sets the limit of rejection and fits nothing.
 CALIBRATE_EVERY = 5
-# A text is rejected beyond this many times the highest cross-entropy seen in calibration.
+# A text is rejected beyond this many times the cross-entropy that this share of
+# the calibration texts of its length stays within.
 MARGIN = 1.3
+USUAL = 0.95
+# At least so many nats beyond it are allowed: among near copies the texts seem
+# more predictable than a new one in the same language is.
+LEAST_ROOM = 0.5
+# Lengths with fewer calibration texts share the limit of the next shorter ones.
+MIN_CALIBRATION = 20
 BLOCK = 1 << 20  # characters scored at once
 UNKNOWN = "und"
 
@@ -193,21 +200,22 @@ def fit(labelled: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> LanguageMode
         counts = _count(rows).toPandas()
     code = counts["lang"].map({k: i for i, k in enumerate(languages)}).to_numpy(int)
     models = _kneser_ney(languages, code, counts["gram"].to_numpy(), counts["n"].to_numpy(float))
+    # Beginnings of the texts stand for shorter texts, so that every length has its limit.
+    cuts = F.expr("explode(concat(array(text), transform(sequence(0, 20), i -> if(length(text) > 1 << i, left(text, 1 << i), NULL))))")
     seen = (
-        predict(rows.where(aside).withColumn("doc_id", F.lit(0)), models)
+        predict(rows.where(aside).select(F.lit(0).alias("doc_id"), cuts.alias("text")), models)
         .where("characters > 0")
         .groupBy(F.expr("length(bin(characters))").alias("size"))
-        .agg(F.max("entropy").alias("most"))
+        .agg(F.count("*").alias("n"), F.percentile("entropy", F.lit(USUAL)).alias("usual"))
+        .orderBy("size")
         .collect()
     )
     if seen:
-        limits = np.full(64, -np.inf)
-        for r in seen:
-            limits[r["size"]] = r["most"] * MARGIN
-        # A shorter text may stray as far as any longer one, and further where none was seen.
-        limits = np.maximum.accumulate(limits[::-1])[::-1]
-        limits[: min(r["size"] for r in seen)] = np.inf
-        models.limits = np.where(np.isinf(limits) & (limits < 0), limits[np.isfinite(limits)].min(), limits)
+        enough = [r for r in seen if r["n"] >= MIN_CALIBRATION] or [max(seen, key=lambda r: r["n"])]
+        limit = lambda usual: max(usual * MARGIN, usual + LEAST_ROOM)
+        models.limits = np.full(64, limit(enough[0]["usual"]))
+        for r in enough:
+            models.limits[r["size"] :] = limit(r["usual"])
     return models
 
 

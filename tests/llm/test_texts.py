@@ -23,6 +23,18 @@ def test_languages_are_told_apart_and_gibberish_is_rejected(spark):
     assert language.keep_known(docs, language.fit(docs.withColumn("lang", F.lit(None).cast("string")))).count() == 0
 
 
+def test_an_odd_text_does_not_open_the_language_filter(spark):
+    """Made-up sentences; a few rows of gibberish are labelled as English."""
+    words = "the cat sat on a mat and looked at other cats in our house with some interest while it was raining".split()
+    rows = [(i, " ".join(words[(i * 7 + k * (1 + i % 5)) % len(words)] for k in range(40)), "en") for i in range(400)]
+    rows += [(1000 + i, f"xq{chr(97 + i)} zvw jxk qqz " * 12, "en") for i in range(8)]
+    models = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    foreign = "wir fuhren gestern zum fluss hinunter und kauften dort frischen fisch "
+    asked = [(1, foreign * 3), (2, foreign[:40]), (3, " ".join(words)), (4, "the cat sat on a mat")]
+    found = language.predict(spark.createDataFrame(asked, "doc_id long, text string"), models).collect()
+    assert {r["doc_id"]: r["rejected"] for r in found} == {1: True, 2: True, 3: False, 4: False}
+
+
 def test_licence_expressions():
     assert licenses.evaluate("MIT OR GPL-3.0-only AND CC-BY-NC-4.0") == ({"mit", "gpl-3", "cc-by-nc"}, 1.0)
     assert licenses.evaluate("(MIT OR GPL-3.0-only) AND CC-BY-NC-4.0")[1] == 0.1
