@@ -28,7 +28,7 @@ UNKNOWN = r"(?<![\p{L}\p{N}_.@+-])(?=[\p{L}_.@+-]*+[0-9])[\p{L}\p{N}_.@+-]{6,}+"
 CONTEXT_CHARS = 60  # looked at for the two words before an identifier
 ROUNDS = 3
 MIN_CONFIDENCE = 0.8
-MIN_SEEDS = 5  # different known values that a pattern must introduce
+MIN_SEEDS = 5  # different values, known or confidently discovered, that a pattern must introduce
 BLOCK = 256
 
 
@@ -99,10 +99,7 @@ def discover(spans: DataFrame) -> DataFrame:
     unknown = spans.select("doc_id", "digest", F.explode("unknown").alias("m")).select("doc_id", "digest", "m.*")
     both = known.unionByName(unknown, allowMissingColumns=True).withColumn("pattern", _pattern(F.col("before")))
     seen = materialize(both.where("pattern IS NOT NULL").drop("before"), "personal-contexts")
-    edges = seen.groupBy("pattern", "value").agg(F.max("kind").alias("seed"))
-    # Only patterns that introduce enough different seeds can ever be confident.
-    able = edges.groupBy("pattern").agg(F.count("seed").alias("seeds")).where(F.col("seeds") >= MIN_SEEDS)
-    edges = materialize(edges.join(able.select("pattern"), "pattern"), "personal-graph")
+    edges = materialize(seen.groupBy("pattern", "value").agg(F.max("kind").alias("seed")), "personal-graph")
     values = edges.where("seed IS NOT NULL").select("value", F.col("seed").alias("kind"), F.lit(1.0).alias("score"))
     values = values.distinct()
     all_of = edges.groupBy("pattern").count()
@@ -110,7 +107,12 @@ def discover(spans: DataFrame) -> DataFrame:
         patterns = (
             edges.join(values, "value")
             .groupBy("pattern", "kind")
-            .agg(F.sum("score").alias("mass"))
+            .agg(F.sum("score").alias("mass"), F.count_if(F.col("score") >= MIN_CONFIDENCE).alias("sure"))
+            .groupBy("pattern")
+            .agg(F.sum("sure").alias("seeds"), F.collect_list(F.struct("kind", "mass")).alias("kinds"))
+            # Values discovered in earlier rounds support a pattern as well as seeds do.
+            .where(F.col("seeds") >= MIN_SEEDS)
+            .select("pattern", F.inline("kinds"))
             .join(all_of, "pattern")
             .select("pattern", "kind", (F.col("mass") / F.col("count")).alias("confidence"))
         )

@@ -105,6 +105,16 @@ def test_context_gives_unknown_identifiers_away(spark):
     assert {r["text"] for r in personal.redact(docs).collect()} == {"please write to <EMAIL> today", "room user50x_at_mail"}
 
 
+def test_discovered_identifiers_teach_further_patterns(spark):
+    """Made-up addresses and account names; the names behind one phrase teach another."""
+    rows = [(i, f"please write to user{i}@mail.example today") for i in range(100)]
+    rows += [(200 + i, f"please write to KX-100{i} today") for i in range(9)]
+    rows += [(300 + i, f"your account id KX-100{i} is open") for i in range(10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r["found"] for r in personal.find_personal_data(docs).collect()}
+    assert [(m["kind"], m["start"], m["end"]) for m in found[309]] == [("email", 16, 23)]
+
+
 def test_reparameterised_questions_are_leaks(spark):
     """A made-up question, the same with other values, and one with mixed-up values."""
     item = "If Anna buys 12 apples for 3 dollars each then how much does she pay when Anna gives away 12 apples"
