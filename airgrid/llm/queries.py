@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airgrid.llm import decontamination, language, licenses, packing, personal, sharding, simhash
+from airgrid.llm import decontamination, language, licenses, packing, personal, sharding, shingle_join, simhash
 from airgrid.sources.tables import read_table
 
 
@@ -14,6 +14,11 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(read_table(spark, folder, "documents"))
 
 
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group of those it shares most five-word shingles with."""
+    return shingle_join.similar_documents(read_table(spark, folder, "documents"))
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens placed in training sequences."""
     return packing.pack(read_table(spark, folder, "documents"))
