@@ -17,7 +17,7 @@ from airgrid import spec
 from airgrid.operators import analytics, cleaning, history, measures, pollution, quality, quantiles, timeseries
 from airgrid.plans import clean as cleaning_plan
 from airgrid.sources import feeds
-from airgrid.sources.scratch import checkpoint_root, scratch_folder
+from airgrid.sources.scratch import checkpoint_root, materialize, scratch_folder
 from airgrid.sources.tables import TABLES, read_table
 from airgrid.sources.versions import replace_table
 
@@ -289,7 +289,7 @@ def _parsed_bodies(spark, d):
 
 def ingest_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the tables of raw feed readings and of rejected runs and places; return the readings."""
-    parsed = _parsed_bodies(spark, tables_dir)
+    parsed = materialize(_parsed_bodies(spark, tables_dir), "parsed-bodies")
     replace_table(feeds.ingest_rejections(parsed), kept_table(spark, "feed_rejections"))
     return replace_table(feeds.ingest_feeds(parsed), kept_table(spark, "feed_readings"))
 

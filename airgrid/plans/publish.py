@@ -10,9 +10,9 @@ from airgrid import spec
 from airgrid.operators.quality import assert_valid
 from airgrid.sources import files
 from airgrid.sources.scratch import materialize
-from airgrid.sources.versions import current_table, replace_table
+from airgrid.sources.versions import current_folder, current_table, make_current, new_folder, replace_table
 
-DATABASE = "air_quality_project"
+DATABASE = "airgrid"
 TABLE = "clean_air_weather"
 
 
@@ -29,17 +29,32 @@ def publish_clean_readings(
 ) -> DataFrame:
     """Validate the clean table, then replace its catalog, CSV and database copies.
 
-    The table is materialised once, validated, and only then written, so a
-    violation changes no copy and the cleaning is not recomputed per copy.
-    The database copy is written when ``jdbc_url`` is given.
+    The catalog and CSV copies are written to new folders first, and only when
+    both are complete does either show the new rows.  So a violation or a stop
+    while writing leaves both earlier copies in place.  ``read_export`` reads
+    the CSV copy.  The database copy is written when ``jdbc_url`` is given,
+    before the others change.
     """
     clean = materialize(clean.select(*spec.CLEAN_COLUMNS))
     assert_valid(clean)
-    name = files.publish_table(clean, database, table, database_location)
-    files.write_csv(clean, csv_path)
+    spark = clean.sparkSession
+    where = f" LOCATION '{database_location}'" if database_location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
+    home = database_location or spark.catalog.getDatabase(database).locationUri
+    number, version = new_folder(spark, csv_path)
+    rows = f"{home.rstrip('/')}/{table}/{version}"
+    clean.write.parquet(rows)
+    files.write_csv(clean, f"{csv_path}/data/{version}")
     if jdbc_url:
         files.write_jdbc(clean, jdbc_url, jdbc_table, batch_size, jdbc_properties)
-    return clean.sparkSession.table(name)
+    name = files.point_table(spark, database, table, clean.schema, rows)
+    make_current(spark, csv_path, number, version)
+    return spark.table(name)
+
+
+def read_export(spark: SparkSession, csv_path: str) -> DataFrame:
+    """The CSV copy as last published."""
+    return files.read_csv(spark, current_folder(spark, csv_path), spec.CLEAN_SCHEMA)
 
 
 PARTITION = "reading_date"

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airgrid import spec
+from airgrid.sources.scratch import materialize
 from airgrid.sources.tables import spread
 
 _NUMERIC = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
@@ -259,7 +260,9 @@ def fetch_payloads(
 
     Requests are spread over ``parallelism`` tasks; each task calls
     ``transport`` per URL.  Requests whose URL is in ``archive`` (url, body)
-    reuse the archived body instead of calling the service.
+    reuse the archived body instead of calling the service.  The bodies are
+    written once and read back, so later steps never call a service again.
+    ``requested_at`` is in UTC.
     """
     spark = requests.sparkSession
     planned = requests.select(
@@ -283,14 +286,14 @@ def fetch_payloads(
                 pdf = batch.iloc[start:start + BODIES_AT_ONCE]
                 bodies, stamps = [], []
                 for url, archived in zip(pdf["url"], pdf["_archived"]):
-                    stamps.append(datetime.datetime.now())
+                    stamps.append(datetime.datetime.now(datetime.UTC).replace(tzinfo=None))
                     bodies.append(archived if isinstance(archived, str) else transport(url))
                 yield pd.DataFrame({
                     "fetch_id": pdf["fetch_id"], "run_id": pdf["run_id"], "city": pdf["city"],
                     "feed": pdf["feed"], "requested_at": stamps, "body": bodies,
                 })
 
-    return planned.repartition(n, "url").mapInPandas(fetch, PAYLOAD_SCHEMA)
+    return materialize(planned.repartition(n, "url").mapInPandas(fetch, PAYLOAD_SCHEMA), "feed-bodies")
 
 
 # DuckDB statements of the feed rules over a view ``feed_payloads``, using

@@ -40,6 +40,23 @@ def _newest(spark: SparkSession, path: str) -> dict[str, Row]:
     return {r["part"]: r["last"] for r in rows}
 
 
+def new_folder(spark: SparkSession, path: str) -> tuple[int, str]:
+    """The number of the next version of the table at ``path`` and a folder name for it."""
+    number = max((last["number"] for last in _newest(spark, path).values()), default=0) + 1
+    return number, f"version={number:09d}-{uuid.uuid4().hex}"
+
+
+def make_current(spark: SparkSession, path: str, number: int, folder: str, parts: list[str] | None = None) -> None:
+    """Let the log name a complete version as current, for ``parts`` of the table or all of it."""
+    lines = spark.createDataFrame([(number, p, folder) for p in parts or [WHOLE]], LOG_SCHEMA)
+    lines.coalesce(1).write.mode("append").parquet(f"{path}/log")
+
+
+def current_folder(spark: SparkSession, path: str) -> str:
+    """Where the current version of a table lies that is always replaced as a whole."""
+    return f"{path}/data/{_newest(spark, path)[WHOLE]['folder']}"
+
+
 def replace_table(df: DataFrame, path: str, by: str | None = None,
                   check: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """Replace the table at ``path`` by ``df``, or only the dates in ``df`` when kept ``by`` date.
@@ -48,8 +65,7 @@ def replace_table(df: DataFrame, path: str, by: str | None = None,
     Returns the rows just written.  ``df`` may read the table it replaces.
     """
     spark = df.sparkSession
-    number = max((last["number"] for last in _newest(spark, path).values()), default=0) + 1
-    folder = f"version={number:09d}-{uuid.uuid4().hex}"
+    number, folder = new_folder(spark, path)
     target = f"{path}/data/{folder}"
     if by:
         # Rows are gathered by date first, so that each date gets few files.
@@ -64,8 +80,7 @@ def replace_table(df: DataFrame, path: str, by: str | None = None,
         dates = written.select(F.coalesce(F.col(by).cast("string"), F.lit(NO_DATE)).alias("part"))
         parts = [r["part"] for r in dates.distinct().collect()]
     if parts:
-        lines = spark.createDataFrame([(number, p, folder) for p in parts], LOG_SCHEMA)
-        lines.coalesce(1).write.mode("append").parquet(f"{path}/log")
+        make_current(spark, path, number, folder, parts)
     return written
 
 

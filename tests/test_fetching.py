@@ -1,13 +1,17 @@
 """Fetching feed bodies: which failures are tried again (made-up replies, no service is called)."""
 
+import datetime as dt
 import io
+import os
+import tempfile
 import time
 import urllib.error
 import urllib.request
 
 import pytest
 
-from airgrid.sources.feeds import http_get
+from airgrid.sources.feeds import fetch_payloads, http_get, plan_requests
+from airgrid.sources.tables import locations_frame
 
 
 @pytest.fixture
@@ -36,3 +40,15 @@ def test_the_last_failure_and_refusals_are_returned(replies):
     assert http_get("http://feed.test") == "3"
     assert http_get("http://feed.test") == "refused"
     assert len(replies) == 1
+
+
+def test_each_request_is_sent_once(spark, scratch):
+    def transport(url):
+        tempfile.mkstemp(dir=scratch)
+        return "{}"
+
+    places = locations_frame(spark, {"Alpha": (1.0, 2.0), "Beta": (3.0, 4.0)})
+    payloads = fetch_payloads(plan_requests(places), 1, transport)
+    now = dt.datetime.now(dt.UTC).replace(tzinfo=None)
+    assert payloads.count() == len(payloads.collect()) == len(os.listdir(scratch)) == 4
+    assert all(abs(now - r["requested_at"]) < dt.timedelta(minutes=5) for r in payloads.collect())

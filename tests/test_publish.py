@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 import pytest
@@ -59,14 +60,38 @@ def test_publish_writes_all_copies_and_refuses_invalid_tables(spark, scratch):
     loc = os.path.join(scratch, "warehouse")
     table = publish.publish_clean_readings(clean, csv, database="aq_test", database_location=loc)
     assert rows(table) == rows(clean)
-    back = files.read_csv(spark, csv, spec.CLEAN_SCHEMA)
-    assert rows(back) == rows(clean)
+    assert rows(publish.read_export(spark, csv)) == rows(clean)
     bad = clean.withColumn("ozone", F.lit(None).cast("double"))
     with pytest.raises(quality.ValidationError):
         publish.publish_clean_readings(bad, csv, database="aq_test", database_location=loc)
     assert rows(spark.table("aq_test.clean_air_weather")) == rows(clean)
 
 
+def test_a_stop_between_the_copies_leaves_both_earlier_ones(spark, scratch, monkeypatch):
+    """Made-up readings; writing the CSV copy fails in the second run."""
+    def table(value):
+        hours = [("A", dt.datetime(2025, 6, 1, h), *[value] * 9) for h in range(3)]
+        return spark.createDataFrame(hours, spec.CLEAN_SCHEMA)
+
+    csv, loc = os.path.join(scratch, "csv"), os.path.join(scratch, "warehouse")
+    send = lambda df: publish.publish_clean_readings(df, csv, database="stop_test", database_location=loc)
+    send(table(900.0))
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "write_csv", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            send(table(901.0))
+    assert rows(spark.table("stop_test.clean_air_weather")) == rows(publish.read_export(spark, csv)) == rows(table(900.0))
+    assert rows(send(table(902.0))) == rows(publish.read_export(spark, csv)) == rows(table(902.0))
+
+
+def test_texts_survive_a_csv_export(spark, scratch):
+    texts = ["New\nDelhi", " spaced ", "", None, 'a "quoted" one', "back\\slash\\", '\\"', "a,b", "\r\n", "\t", "NULL"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, city string")
+    files.write_csv(df, os.path.join(scratch, "texts"))
+    back = files.read_csv(spark, os.path.join(scratch, "texts"), "i int, city string")
+    assert [r["city"] for r in back.orderBy("i").collect()] == texts
+
+
 def test_validate_reports_schema_nulls_and_repeated_keys(spark):
     df = spark.createDataFrame(
         [("A", None, 1.0), ("A", None, 1.0)], "city string, timestamp timestamp_ntz, x double")
