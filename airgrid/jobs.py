@@ -14,7 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airgrid import spec
-from airgrid.operators import analytics, cleaning, history, measures, pollution, quality, quantiles, timeseries
+from airgrid.operators import (
+    agreement,
+    air_index,
+    analytics,
+    cleaning,
+    history,
+    measures,
+    patterns,
+    pollution,
+    quality,
+    quantiles,
+    summaries,
+    timeseries,
+)
 from airgrid.plans import clean as cleaning_plan
 from airgrid.sources import feeds
 from airgrid.sources.scratch import checkpoint_root, materialize, scratch_folder
@@ -281,6 +294,42 @@ def clean_then_worst_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.worst_day(clean_readings(spark, tables_dir))
 
 
+# Patterns, indexes and comparisons.
+
+def daily_air_quality_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return air_index.daily_air_quality_index(_hourly(spark, tables_dir))
+
+
+def usual_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return patterns.usual_levels(_hourly(spark, tables_dir))
+
+
+def level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return patterns.level_shifts(_hourly(spark, tables_dir))
+
+
+def weather_adjusted_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return patterns.weather_adjusted_trend(_hourly(spark, tables_dir))
+
+
+def peak_return_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.peak_return_levels(_hourly(spark, tables_dir))
+
+
+def period_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the daily summaries, then answer every calendar week and month from them."""
+    stored = replace_table(summaries.daily_summaries(_hourly(spark, tables_dir)), kept_table(spark, "daily_summaries"))
+    return summaries.period_percentiles(stored)
+
+
+def partner_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both deliveries are deduplicated by the same rules and then compared."""
+    uploads = read_table(spark, tables_dir, "partner_uploads")
+    partner = cleaning.parse_readings(uploads, _aliases(spark, tables_dir), seq="line_no")
+    own = cleaning.dedupe_readings(_parsed(spark, tables_dir))
+    return agreement.partner_agreement(own, cleaning.dedupe_readings(partner, "line_no"))
+
+
 # Feeds.
 
 def _parsed_bodies(spark, d):
@@ -431,3 +480,13 @@ def stream_daily_pm25(spark: SparkSession, tables_dir: str, work_dir: str | None
         spark, table_path(tables_dir, "raw_readings"), _aliases(spark, tables_dir),
         work_dir or scratch_folder(spark, "daily-stream"),
     )
+
+
+def stream_pollution_alerts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    from airgrid.sources.tables import table_path
+    from airgrid.streaming import alerts
+
+    return alerts.stream_pollution_alerts(
+        spark, table_path(tables_dir, "raw_readings"), _aliases(spark, tables_dir),
+        work_dir or scratch_folder(spark, "alert-stream"),
+    )
