@@ -33,9 +33,20 @@ NOTICE_PHRASES = {
     "gnu lesser general public license": "lgpl",
     "gnu affero general public license": "agpl",
     "cc by sa": "cc-by-sa",
+    "cc by nd": "cc-by-nd",
+    "cc by nc sa": "cc-by-nc-sa",
+    "cc by nc nd": "cc-by-nc-nd",
+    "creative commons attribution 4 0 international": "cc-by",
     "creative commons zero": "cc0",
+    "licensed under the apache license": "apache-2",
+    "boost software license version 1": "bsl-1",
+    "eclipse public license": "epl",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "altered source versions must be plainly marked as such": "zlib",
     "all rights reserved": "all-rights-reserved",
 }
+# Says nothing beside a licence, and forbids everything without one.
+RESERVED = "all-rights-reserved"
 TAG = "spdx license identifier"
 # How freely a text under the licence may be used, from 0 to 1.
 FREEDOM = {
@@ -43,15 +54,23 @@ FREEDOM = {
     "apache-2": 1.0,
     "bsd": 1.0,
     "isc": 1.0,
+    "0bsd": 1.0,
+    "bsl-1": 1.0,
     "cc0": 1.0,
+    "unlicense": 1.0,
+    "zlib": 1.0,
     "cc-by": 0.9,
+    "epl": 0.6,
     "mpl-2": 0.6,
     "lgpl": 0.5,
     "cc-by-sa": 0.5,
     "gpl-2": 0.3,
     "gpl-3": 0.3,
     "agpl": 0.2,
+    "cc-by-nd": 0.2,
     "cc-by-nc": 0.1,
+    "cc-by-nc-sa": 0.1,
+    "cc-by-nc-nd": 0.05,
 }
 BINDING = {"or": 1, "and": 2, "with": 3}
 
@@ -59,24 +78,29 @@ BINDING = {"or": 1, "and": 2, "with": 3}
 FOLD = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
 )
-TAGGED = re.compile(r"spdx-license-identifier:?[ \t]*([^\r\n]*)", re.I)
+# An expression ends with its line or where the next tag begins.
+TAGGED = re.compile(r"spdx-license-identifier:?[ \t]*((?:(?!spdx-license-identifier)[^\r\n])*)", re.I)
 TOKEN = re.compile(r"\s*([()]|[A-Za-z0-9][A-Za-z0-9.+:-]*)")
 
 
 def label_of(identifier: str) -> str:
-    """The label of a licence identifier: lower case, without the version's minor part
-    where the label has none."""
+    """The label of a licence identifier: lower case, and of its version only what known labels have."""
     name = re.sub(r"(-only|-or-later|\+)$", "", identifier.lower())
-    known = [k for k in FREEDOM if name == k or name.startswith((k + "-", k + "."))]
+    known = [k for k in FREEDOM if name == k or re.match(re.escape(k) + r"[-.]\d", name)]
     return max(known, key=len, default=name)
 
 
+def names_licence(word: str) -> bool:
+    """Whether a word of an expression can be an identifier: a known one, or one with a digit or hyphen."""
+    return label_of(word) in FREEDOM or re.search(r"[\d-]", word) is not None
+
+
 def evaluate(expression: str) -> tuple[set[str], float]:
     """Labels and freedom of a licence expression.
 
     ``OR`` leaves the choice, so the freest side counts; ``AND`` binds to both,
     so the strictest does; ``WITH`` adds an exception and keeps the licence.
-    Text behind the longest readable beginning is ignored; an unreadable
+    Text behind the longest readable beginning, such as prose, is ignored; an unreadable
     expression has no labels and freedom 0.
     """
     output: list[tuple[set[str], float]] = []
@@ -95,7 +119,7 @@ def evaluate(expression: str) -> tuple[set[str], float]:
         token = found[1].lower()
         if operand and token == "(":
             waiting.append(token)
-        elif operand and token not in BINDING and token != ")":
+        elif operand and token not in BINDING and token != ")" and names_licence(found[1]):
             label = label_of(found[1])
             output.append(({label}, FREEDOM.get(label, 0.0)))
             operand = False
@@ -143,7 +167,8 @@ def scan(text: str) -> tuple:
             continue
         label = BASE_PHRASES.get(phrase) or NOTICE_PHRASES[phrase]
         labels.add(label)
-        scores.append(FREEDOM.get(label, 0.0))
+        if label != RESERVED:
+            scores.append(FREEDOM[label])
         if phrase in BASE_PHRASES:
             word += line.count(" ", at, end)
             at = end

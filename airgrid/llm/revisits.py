@@ -32,7 +32,8 @@ def resolve_revisits(records: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -
     entity tag, or else a modification time, and they differ; or "missing"
     without an earlier response.  Only resolved rows have headers merged and a
     payload.  A response of the same second counts as earlier.  Records without
-    an address or a time match nothing.
+    an address or a time match nothing and stay out of the search.  Missing
+    headers count as none.
 
     An address is searched a span of time after the other, with the last
     response of earlier spans carried on, so no address needs one task.
@@ -45,19 +46,22 @@ def resolve_revisits(records: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -
             canonical_url(F.col("url")).alias("address"),
             "seconds",
             F.floor(F.col("seconds") / bucket_seconds).alias("bucket"),
-            "headers",
+            F.coalesce("headers", F.expr("cast(map() AS map<string, string>)")).alias("headers"),
         ),
         "archive-records",
     )
+    placed = F.coalesce(F.col("address"), F.lit("")) != ""
+    lost = keyed.where(~placed | F.col("seconds").isNull()).where("kind = 'revisit'")
+    keyed = keyed.where(placed & F.col("seconds").isNotNull())
     full = F.when(F.col("kind") == "response", F.struct("seconds", "record_id", "headers"))
     within = Window.partitionBy("address", "bucket").orderBy("seconds", "kind", "record_id")
     latest = (
-        keyed.where("kind = 'response' AND address IS NOT NULL AND seconds IS NOT NULL")
+        keyed.where("kind = 'response'")
         .groupBy("address", "bucket")
         .agg(F.max_by(F.struct("record_id", "headers"), F.struct("seconds", "record_id")).alias("carried"))
     )
     until = Window.partitionBy("address").orderBy("bucket")
-    asked = keyed.select("address", "bucket").where("address IS NOT NULL AND bucket IS NOT NULL").distinct()
+    asked = keyed.select("address", "bucket").distinct()
     seen = (
         asked.join(latest, ["address", "bucket"], "left")
         .withColumn("carried", F.last("carried", True).over(until.rowsBetween(Window.unboundedPreceding, -1)))
@@ -79,8 +83,10 @@ def resolve_revisits(records: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -
     status = F.when(F.col("response_id").isNull(), "missing").when(same, "resolved").otherwise("changed")
     newer = F.map_filter("headers", lambda k, v: k.isin(PERMITTED))
     kept = F.map_filter("original", lambda k, v: ~F.array_contains(F.map_keys(newer), k))
-    merged = F.when(status == "resolved", F.map_concat(kept, F.coalesce(newer, F.create_map())))
+    merged = F.when(status == "resolved", F.map_concat(kept, newer))
     answered = found.select("record_id", "url", "response_id", status.alias("status"), merged.alias("headers"))
+    none = F.lit(None)
+    answered = answered.union(lost.select("record_id", "url", none, F.lit("missing"), none))
     bodies = records.where("kind = 'response'").select(F.col("record_id").alias("_id"), "payload")
     return answered.join(
         bodies, (F.col("response_id") == F.col("_id")) & (F.col("status") == "resolved"), "left"

@@ -1,6 +1,7 @@
 """Language, licence, chat and personal-data operators on small made-up rows."""
 
 import hashlib
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -42,6 +43,34 @@ def test_licence_expressions():
     assert licenses.evaluate("AND )") == (set(), 0.0) and licenses.evaluate("((MIT OR")[0] == {"mit"}
 
 
+def test_licence_tags_and_notices_as_found_in_files():
+    """Made-up file headers."""
+    two = "SPDX-License-Identifier: MIT */ x /* SPDX-License-Identifier: Apache-2.0"
+    assert licenses.scan(two)[5:] == ("apache-2,mit", 1.0)
+    notice = "Copyright (c) 2001. All rights reserved.\nRedistribution and use in source and binary forms, with"
+    assert licenses.scan(notice)[5:] == ("all-rights-reserved,bsd", 1.0)
+    assert licenses.scan("All rights reserved.")[5:] == ("all-rights-reserved", 0.0)
+    assert licenses.evaluate("CC-BY-ND-4.0") == ({"cc-by-nd"}, 0.2)
+    assert licenses.evaluate("MIT and more text") == ({"mit"}, 1.0) and licenses.evaluate("see LICENSE") == (set(), 0.0)
+
+
+def plain_scan(text):
+    """The base phrases' places, word by word."""
+    words = re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", text.translate({c: c + 32 for c in range(65, 91)}))
+    places = [(i, k) for p, k in licenses.BASE_PHRASES.items() for i in range(len(words)) if words[i : i + len(p.split())] == p.split()]
+    at = [i for i, _ in places]
+    return len(words), len(places), min(at, default=None), max(at, default=None), ",".join(sorted({k for _, k in places}))
+
+
+def test_licence_places_equal_a_plain_search():
+    """Random texts over the words of the phrases."""
+    rng = random.Random(4)
+    words = " ".join(licenses.BASE_PHRASES).split() + ["cc", "BY", "by", "Nc", "é", "x"]
+    for _ in range(300):
+        text = "".join(rng.choice(words) + rng.choice([" ", "-", "\n", ", "]) for _ in range(rng.randrange(60)))
+        assert licenses.scan(text)[:5] == plain_scan(text)
+
+
 def test_licence_places_count_words():
     text = "Released under the MIT License.\nÉcole CC-BY_NC: cc by nc. # SPDX-License-Identifier: Apache-2.0 OR MIT"
     assert licenses.scan(text)[:6] == (20, 3, 1, 9, "cc-by-nc,mit", "apache-2,cc-by-nc,mit")
@@ -188,6 +217,62 @@ def test_revisits_find_the_latest_earlier_response(spark):
     assert found[4]["payload"] == "two" and found[4]["headers"] == {"etag": "W/v2", "date": "0", "content-length": "6"}
 
 
+def test_revisits_without_address_or_headers(spark):
+    """Made-up archive records."""
+    rows = [
+        (1, "response", None, 10, {"etag": "a"}, "another page"), (2, "revisit", None, 20, {"etag": "a"}, None),
+        (3, "response", "x.org/a", 10, {"etag": "a", "server": "s"}, "page"), (4, "revisit", "x.org/a", 20, None, None),
+        (5, "revisit", "x.org/a", None, None, None), (6, "response", "x.org/b", 10, None, "bare"), (7, "revisit", "x.org/b", 20, {"date": "d"}, None),
+    ]
+    kinds = "record_id long, kind string, url string, seconds long, headers map<string,string>, payload string"
+    found = {r["record_id"]: tuple(r)[2:] for r in revisits.resolve_revisits(spark.createDataFrame(rows, kinds)).collect()}
+    assert found == {
+        2: (None, "missing", None, None), 5: (None, "missing", None, None),
+        4: (3, "resolved", {"etag": "a", "server": "s"}, "page"), 7: (6, "resolved", {"date": "d"}, "bare"),
+    }
+
+
+def test_revisits_equal_a_plain_search(spark):
+    """Random records, compared with a loop over all earlier responses."""
+    rng = random.Random(6)
+    rows = [
+        (i, rng.choice(["response", "revisit"]), rng.choice(["a.org", "b.org", None]), rng.choice([None, *range(400)]),
+         rng.choice([None, {}, {"etag": rng.choice("xy")}]), f"body {i}")
+        for i in range(300)
+    ]
+    expected = {}
+    for i, kind, url, at, headers, _ in rows:
+        if kind == "revisit":
+            earlier = [r for r in rows if r[1] == "response" and url and r[2] == url and None not in (at, r[3]) and r[3] <= at]
+            last = max(earlier, key=lambda r: (r[3], r[0]), default=None)
+            tags = {(h or {}).get("etag") for h in (headers, last and last[4])} - {None}
+            expected[i] = (last and last[0], "missing" if not last else "changed" if len(tags) > 1 else "resolved")
+    kinds = "record_id long, kind string, url string, seconds long, headers map<string,string>, payload string"
+    found = revisits.resolve_revisits(spark.createDataFrame(rows, kinds), 50).collect()
+    assert {r["record_id"]: (r["response_id"], r["status"]) for r in found} == expected
+
+
+def test_copies_share_a_shard_and_a_stored_map_routes_new_records(spark, scratch):
+    """Made-up texts: one has very many copies, and 400 more arrive later."""
+    text = lambda i: "hot " * 30 if i % 3 == 0 else f"copy {i % 50} " * (1 + i % 40) if i % 3 == 1 else f"text {i}"
+    docs = lambda a, b: spark.createDataFrame([(i, text(i)) for i in range(a, b)], "doc_id long, text string")
+    first = sharding.shard_documents(docs(0, 3000), 8, map_folder=scratch).collect()
+    loads = [sum(r["size"] for r in first if r["shard"] == s) for s in range(8)]
+    assert max(loads) < 1.05 * min(loads)
+    homes = {}
+    for r in first:
+        homes.setdefault(text(r["doc_id"]), set()).add(r["shard"])
+    assert all(len(s) == 1 for t, s in homes.items() if not t.startswith("hot"))
+    old = {tuple(r)[:3]: r["shard"] for r in sharding.load_map(spark, scratch, 0).collect()}
+    assert {s[0] for s in old} == set(range(sharding.SLOTS))
+    routed = {r["doc_id"]: r["shard"] for r in sharding.route(docs(0, 5000), sharding.load_map(spark, scratch, 0)).collect()}
+    assert len(routed) == 5000 and all(routed[r["doc_id"]] == r["shard"] for r in first)
+    second = sharding.shard_documents(docs(0, 3400), 8, map_folder=scratch, version=0).collect()
+    new = {tuple(r)[:3]: r["shard"] for r in sharding.load_map(spark, scratch, 1).collect()}
+    moved = sum(r["shard"] != routed[r["doc_id"]] for r in second)
+    assert old.keys() <= new.keys() and moved < 200
+
+
 def test_shards_are_even_and_editing_the_map_moves_little(spark):
     docs = spark.range(3000).select(
         F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, F.repeat(F.lit("ab"), (F.col("id") % 90).cast("int"))).alias("text"),
@@ -198,7 +283,7 @@ def test_shards_are_even_and_editing_the_map_moves_little(spark):
     assert max(loads) - min(loads) <= 0.01 * sum(loads)
     for s in range(4):
         assert sorted(r["slot"] for r in rows if r["shard"] == s) == list(range(sum(r["shard"] == s for r in rows)))
-    weight = {(i, 0): 100 + i % 7 for i in range(800)}
+    weight = {(i, 0, 0): 100 + i % 7 for i in range(800)}
     old = sharding.edit_map({}, weight, 7)
     new = sharding.edit_map(old, weight, 8)
     assert sum(old[s] != new[s] for s in weight) <= 800 / 8 + 8 and set(new.values()) == set(range(8))
