@@ -6,11 +6,15 @@ matched window has placeholders, the values behind them are compared: a
 re-parameterised question puts one value everywhere the benchmark had another,
 while a chance match doesn't.  Values are compared within one occurrence of the
 question, as a document may hold it several times with different values.
+
+A match must cover half of all words of the item, those between its windows
+included.  An item with few plain words can't be told from a stock phrase once its
+values may change, so it is looked for as it is written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airgrid.operators.joins import lookup_join
@@ -19,8 +23,13 @@ from airgrid.sources.scratch import materialize
 WINDOW_WORDS = 5
 # Words of a window that must be no placeholders for it to tell anything.
 PLAIN_WORDS = 3
-# Share of an item's windows found in a document that makes a leak.
+# Share of an item's windows, and of its words, found in a document that makes a leak.
 COVERAGE = 0.5
+# Words other than numbers, names and units that an item needs to be found with other
+# values, and that a match must then cover.
+TEMPLATE_WORDS = 8
+# Shorter items may stand in a text by chance, so they are reported but delete nothing.
+LEAST_WORDS = 8
 # An item this short in windows must be found as a whole.
 FEW_WINDOWS = 4
 # Share of an item's values that must map to one value each.
@@ -75,18 +84,26 @@ def _literal_windows(size: str) -> Column:
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """(item_id, at, hash, item_words, slots, literal): windows with enough plain words.
+    """(item_id, at, hash, item_words, slots, literal, n_words, plain): the windows of each item.
 
-    ``slots`` has the places of the placeholders in the window.  An item without
-    such a window has windows of its words as written instead, and ``literal``
-    is their length: the item's own where it is shorter than a window.
+    Items with enough plain words have windows of their template, those with too
+    many placeholders left out, and ``slots`` has the places of the others.  The
+    rest have windows of their words as written, and ``literal`` is their
+    length: the item's own where it is shorter than a window.  ``n_words`` and
+    ``plain``, the places of plain words, are those of the item.
     """
-    texts = template_words(benchmark.select("item_id", "text").distinct())
-    cut = texts.select("item_id", "words", "template", F.posexplode(_windows("template")).alias("at", "hash"))
+    texts = template_words(benchmark.select("item_id", "text").distinct()).withColumns(
+        {
+            "n_words": F.size("words"),
+            "plain": F.expr("filter(transform(template, (w, i) -> if(w LIKE '#%', -1, i)), i -> i >= 0)"),
+        }
+    )
     part = F.slice("template", F.col("at") + 1, WINDOW_WORDS)
     slots = F.expr(f"filter(sequence(0, {WINDOW_WORDS - 1}), i -> part[i] LIKE '#%')")
     templates = (
-        cut.withColumn("part", part)
+        texts.where(F.size("plain") >= TEMPLATE_WORDS)
+        .select("*", F.posexplode(_windows("template")).alias("at", "hash"))
+        .withColumn("part", part)
         .withColumn("slots", slots)
         .where(F.size("slots") <= WINDOW_WORDS - PLAIN_WORDS)
         .select(
@@ -96,53 +113,85 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
             F.slice("words", F.col("at") + 1, WINDOW_WORDS).alias("item_words"),
             "slots",
             F.lit(None).cast("int").alias("literal"),
+            "n_words",
+            "plain",
         )
     )
+    none = F.expr("cast(array() AS array<int>)")
     literals = (
         texts.join(templates.select("item_id").distinct(), "item_id", "left_anti")
-        .withColumn("literal", F.least(F.size("words"), F.lit(WINDOW_WORDS)))
-        .select("item_id", "words", "literal", F.posexplode(_literal_windows("literal")).alias("at", "hash"))
-        .select("item_id", "at", "hash", F.col("words").alias("item_words"), F.expr("cast(array() AS array<int>)").alias("slots"), "literal")
+        .withColumn("literal", F.least("n_words", F.lit(WINDOW_WORDS)))
+        .select("*", F.posexplode(_literal_windows("literal")).alias("at", "hash"))
+        .select("item_id", "at", "hash", F.col("words").alias("item_words"), none.alias("slots"), "literal", "n_words", none.alias("plain"))
     )
     return templates.unionByName(literals)
 
 
+def _rare_windows(items: DataFrame) -> DataFrame:
+    """(item_id, hash): the rarest windows of each item; a leak has at least one of them.
+
+    Enough windows are taken that the others alone are too few for a leak.  So
+    stock phrases, which many items share, are not looked up first.
+    """
+    own = items.select("item_id", "hash").distinct()
+    shared = own.groupBy("hash").agg(F.count("*").alias("items"))
+    item = Window.partitionBy("item_id")
+    size = F.count("*").over(item)
+    place = F.row_number().over(item.orderBy("items", "hash"))
+    least = F.greatest(F.ceil(size * COVERAGE), F.least(size, F.lit(FEW_WINDOWS)))
+    return own.join(shared, "hash").withColumn("spare", size - least - place).where("spare >= -1").select("item_id", "hash")
+
+
+def _matches(found: DataFrame, items: DataFrame) -> DataFrame:
+    """(doc_id, item_id, hash, pos, at) of the items that a document may hold; ``found`` has doc_id, pos and hash."""
+    pairs = found.select("doc_id", "hash").distinct().join(_rare_windows(items), "hash").select("doc_id", "item_id").distinct()
+    return pairs.join(items.select("item_id", "hash", "at"), "item_id").join(found, ["doc_id", "hash"])
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Benchmark items found in documents: (doc_id, item_id, coverage, consistency).
-
-    ``coverage`` is the share of the item's windows that the document has and
-    ``consistency`` the share of its numbers, names and units that stand for
-    one value each where it is most consistent; 1 where it has none.  Items too
-    short or too full of values for a template are found as they are written.
-    Documents without a leak and null and empty texts give no rows.  Repeated
-    rows of a document count once.
+    """Benchmark items found in documents: (doc_id, item_id, coverage, n_words, consistency).
+
+    ``coverage`` is the share of the item's words that stand in windows which the
+    document has too, ``n_words`` the item's length, and ``consistency`` the
+    share of its numbers, names and units that stand for one value each where it
+    is most consistent; 1 where it has none.  Items with few plain words are found
+    only as they are written, and those of up to four words wherever these
+    stand together: ``n_words`` lets users judge.  Documents without a leak
+    and null and empty texts give no rows.  Repeated rows of a document count once.
     """
     items = materialize(benchmark_windows(benchmark), "benchmark-windows")
     sizes = items.groupBy("item_id").agg(
         F.countDistinct("hash").alias("windows"),
         (F.max("at") + 1).alias("width"),
         F.max(F.size("slots") > 0).alias("slotted"),
+        F.first("n_words").alias("n_words"),
+        F.first("plain").alias("plain"),
+        F.coalesce(F.first("literal"), F.lit(WINDOW_WORDS)).alias("length"),
     )
     # A document's windows stay where they are; the benchmark's are sent to them.
-    literal = [r[0] for r in items.select("literal").where("literal IS NOT NULL").distinct().collect()]
+    kinds = {r[0] for r in items.select("literal").distinct().collect()}
+    hashes = [_windows("template") if n is None else _literal_windows(str(n)) for n in sorted(kinds, key=lambda n: n or 0)]
     cut = template_words(docs.select("doc_id", "text"))
-    if literal:
-        kinds = F.array(_windows("template"), *[_literal_windows(str(n)) for n in sorted(literal)])
-        cut = cut.select("doc_id", F.explode(kinds).alias("hashes")).select("doc_id", F.posexplode("hashes").alias("pos", "hash"))
+    if len(hashes) > 1:
+        cut = cut.select("doc_id", F.explode(F.array(*hashes)).alias("hashes")).select("doc_id", F.posexplode("hashes").alias("pos", "hash"))
     else:
-        cut = cut.select("doc_id", F.posexplode(_windows("template")).alias("pos", "hash"))
-    found = materialize(lookup_join(cut, items.select("hash", "item_id", "at"), "hash", "inner"), "benchmark-matches")
+        cut = cut.select("doc_id", F.posexplode(hashes[0] if hashes else _windows("template")).alias("pos", "hash"))
+    known = lookup_join(cut, items.select("hash").distinct(), "hash", "left_semi")
+    found = materialize(_matches(materialize(known, "benchmark-found"), items), "benchmark-matches")
+    covers = F.expr("array_distinct(flatten(transform(places, a -> sequence(a, a + length - 1))))")
     covered = (
         found.groupBy("doc_id", "item_id")
-        .agg(F.countDistinct("hash").alias("matched"))
+        .agg(F.countDistinct("hash").alias("matched"), F.collect_set("at").alias("places"))
         .join(sizes, "item_id")
-        .withColumn("coverage", F.col("matched") / F.col("windows"))
-        .where(_enough())
-        .select("doc_id", "item_id", "coverage", "windows", "width", "slotted")
+        .withColumn("covered", covers)
+        .withColumn("coverage", F.size("covered") / F.col("n_words"))
+        .where(_enough() & (F.col("coverage") >= COVERAGE))
+        .where(~F.col("slotted") | (F.size(F.array_intersect("covered", "plain")) >= TEMPLATE_WORDS))
+        .select("doc_id", "item_id", "coverage", "n_words", "windows", "width", "slotted")
     )
     covered = materialize(covered, "benchmark-covered")
     return (
-        covered.select("doc_id", "item_id", "coverage")
+        covered.select("doc_id", "item_id", "coverage", "n_words")
         .join(_consistency(docs, found, items, covered), ["doc_id", "item_id"], "left")
         .withColumn("consistency", F.coalesce("consistency", F.lit(1.0)))
         .where(F.col("consistency") >= CONSISTENT)
@@ -168,7 +217,7 @@ def _occurrences(found: DataFrame, covered: DataFrame) -> DataFrame:
     """
     parts = "array('0', concat('a', floor(start / width)), concat('b', floor(start / width + 0.5)))"
     return (
-        found.join(covered.drop("coverage", "slotted"), ["doc_id", "item_id"])
+        found.join(covered.drop("coverage", "slotted", "n_words"), ["doc_id", "item_id"])
         .withColumn("start", F.col("pos") - F.col("at"))
         .groupBy("doc_id", "item_id", "windows", "width", "start")
         .agg(F.collect_set(F.struct("at", "hash")).alias("aligned"))
@@ -212,8 +261,11 @@ def _consistency(docs: DataFrame, found: DataFrame, items: DataFrame, covered: D
     )
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that contain a benchmark item; all columns stay."""
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """``docs`` without the documents that contain a benchmark item; all columns stay.
+
+    Items of fewer than ``least_words`` words delete nothing.
+    """
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    found = leaks(keyed.select(F.col("_key").alias("doc_id"), "text"), benchmark)
+    found = leaks(keyed.select(F.col("_key").alias("doc_id"), "text"), benchmark).where(F.col("n_words") >= least_words)
     return lookup_join(keyed, found.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").drop("_key")

@@ -2,9 +2,13 @@
 
 Common words serve as anchors.  The content words that follow an anchor form a
 chain, and the set of a text's chains is its fingerprint.  Running prose is full
-of anchors while menus, tables and junk have few, so the chains follow what a
-page says.  Two fingerprints are as alike as their sets' Jaccard similarity;
-sets of too different length are told apart without looking inside.
+of anchors, so the chains follow what a page says.  Sentences and lines without
+an anchor, such as the rows of a table, add the chains of all their words.  Each
+is judged on its own, so a sentence more only adds signatures.
+
+Two fingerprints are as alike as their sets' Jaccard similarity.  Sets fall into
+classes by length; where only near duplicates matter, sets of distant classes
+are told apart without looking inside.
 """
 
 from __future__ import annotations
@@ -12,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Frequent words of prose, spread evenly.  A text's beginning counts as one too.
+# Frequent words of prose, spread evenly.
 ANCHORS = {
     "en": ["a", "an", "the", "is", "was", "are", "of", "to"],
     "de": ["der", "die", "das", "ein", "eine", "ist", "und", "von"],
@@ -24,47 +28,48 @@ FILLERS = ["and", "in", "that", "it", "den", "zu", "mit", "que", "du", "en", "po
 CHAIN_WORDS = 2
 # Sets are dealt into classes in which lengths differ by at most this factor.
 CLASS_FACTOR = 2.0
-# Fingerprints less alike than this need not be told apart any further.
-LEAST_LIKENESS = 0.1
+
+LETTER = r"[\p{L}\p{M}\p{N}]"
+OTHERS = r"[^\p{L}\p{M}\p{N}]++"
+
+
+def _anchors() -> str:
+    return "|".join(dict.fromkeys(w for words in ANCHORS.values() for w in words))
 
 
 def _chains(text: Column) -> Column:
-    """The chain of content words behind each anchor, over normalised words."""
-    anchors = "|".join(dict.fromkeys(w for words in ANCHORS.values() for w in words))
+    """Hashes of the chains of content words behind each anchor; ``text`` is in lower case."""
+    anchors = _anchors()
     longest = max(map(len, anchors.split("|")))  # longer words are passed over at once
-    skipped = rf"(?: (?:{anchors}|{'|'.join(FILLERS)})(?= ))*+"
-    chain = rf"(?:{skipped} [^ ]++)" + f"{{{CHAIN_WORDS}}}"
-    words = F.concat(F.lit(" the "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}]++", " "), F.lit(" "))
+    fillers = rf" (?:{anchors}|{'|'.join(FILLERS)})(?= )"
+    chain = rf"(?:(?:{fillers})*+ [^ ]++)" + f"{{{CHAIN_WORDS}}}"
+    words = F.concat(F.lit(" "), F.regexp_replace(text, OTHERS, " "), F.lit(" "))
     found = F.regexp_extract_all(words, F.lit(rf" (?=[^ ]{{1,{longest}}} )(?:{anchors})(?=({chain}) )"), F.lit(1))
-    return F.transform(found, lambda c: F.regexp_replace(c, rf" (?:{anchors}|{'|'.join(FILLERS)})(?= )", ""))
+    return F.transform(found, lambda c: F.xxhash64(F.ltrim(F.regexp_replace(c, fillers, ""))))
 
 
-def _all_chains(text: Column) -> Column:
-    """Hashes of the chains that begin at every word, common or not."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}]++", " ")), " ")
-    starts = lambda w: F.sequence(F.lit(1), F.greatest(F.size(w) - CHAIN_WORDS + 1, F.lit(1)))
-    chains = lambda w: F.transform(starts(w), lambda i: F.xxhash64(F.slice(w, i, CHAIN_WORDS)))
-    # Inside the lambda the words have a name, so they are split once.
-    return F.transform(F.array(words), lambda w: F.when(F.size(w) >= CHAIN_WORDS, chains(w)).otherwise(F.array().cast("array<bigint>")))[0]
+def _plain_chains(text: Column) -> Column:
+    """Hashes of the chains that begin at every word of the sentences and lines without an anchor."""
+    anchor = rf"(?<!{LETTER})(?:{_anchors()})(?!{LETTER})"
+    bare = F.filter(F.split(text, r"\n|(?<=[.!?])\s"), lambda part: ~part.rlike(anchor))
+    words = F.transform(bare, lambda part: F.filter(F.split(part, OTHERS), lambda w: w != ""))
+    last = lambda w: F.greatest(F.size(w) - CHAIN_WORDS + 1, F.lit(1))
+    chains = lambda w: F.transform(F.sequence(F.lit(1), last(w)), lambda i: F.xxhash64(F.array_join(F.slice(w, i, CHAIN_WORDS), " ")))
+    return F.flatten(F.transform(F.filter(words, lambda w: F.size(w) > 0), chains))
 
 
 def fingerprint(text: Column) -> Column:
     """The text's signatures as sorted 32-bit hex hashes with spaces between.
 
-    A text without a chain behind an anchor word, such as a table or a text in
-    another language, has the chains of all its words.  Where it has none either,
-    its one signature is of the whole text, so it is like equal texts only.  A
-    null text counts as empty.
+    A text without any chain has one signature, of the whole text, so it is like
+    equal texts only.  A null text counts as empty.
     """
     text = F.coalesce(text, F.lit(""))
-    chains = _chains(text)
+    lower = F.lower(text)
     whole = F.array(F.xxhash64(text, F.lit("whole")))
-    hashes = F.transform(chains, lambda c: F.xxhash64(c))
-    every = F.transform(F.array(_all_chains(text)), lambda h: F.when(F.size(h) > 0, h).otherwise(whole))[0]
-    # Inside the lambda the chains have a name, so they are extracted once.  The
-    # first belongs to the text's beginning; only further ones have an anchor word.
-    signatures = F.transform(F.array(hashes), lambda h: F.when(F.size(h) > 1, h).otherwise(every))[0]
-    short = F.transform(signatures, lambda h: F.lower(F.right(F.lpad(F.hex(h), 16, F.lit("0")), F.lit(8))))
+    # Inside the lambda the hashes have a name, so they are worked out once.
+    hashes = F.transform(F.array(F.concat(_chains(lower), _plain_chains(lower))), lambda h: F.when(F.size(h) > 0, h).otherwise(whole))[0]
+    short = F.transform(hashes, lambda h: F.lower(F.right(F.lpad(F.hex(h), 16, F.lit("0")), F.lit(8))))
     return F.array_join(F.array_sort(F.array_distinct(short)), " ")
 
 
@@ -73,8 +78,15 @@ def length_class(signatures: Column) -> Column:
     return F.floor(F.log(CLASS_FACTOR, F.size(signatures)))
 
 
-def likeness(a: Column, b: Column, least: float = LEAST_LIKENESS) -> Column:
-    """Jaccard similarity of two fingerprints, from 0 to 1; 0 where it must be below ``least``.
+def likeness(a: Column, b: Column) -> Column:
+    """Jaccard similarity of two fingerprints, from 0 to 1."""
+    x, y = F.split(a, " "), F.split(b, " ")
+    shared = F.size(F.array_intersect(x, y))
+    return F.when(a == b, 1.0).otherwise(shared / (F.size(x) + F.size(y) - shared))
+
+
+def near(a: Column, b: Column, least: float = 0.8) -> Column:
+    """Whether two fingerprints are at least so alike.
 
     Sets whose classes lie too far apart are pruned, then those whose lengths
     alone keep the similarity below ``least``; only the others are intersected.
@@ -82,6 +94,4 @@ def likeness(a: Column, b: Column, least: float = LEAST_LIKENESS) -> Column:
     x, y = F.split(a, " "), F.split(b, " ")
     apart = F.abs(length_class(x) - length_class(y)) > F.ceil(F.log(CLASS_FACTOR, F.lit(1 / least)))
     bound = F.least(F.size(x), F.size(y)) / F.greatest(F.size(x), F.size(y))
-    shared = F.size(F.array_intersect(x, y))
-    exact = shared / (F.size(x) + F.size(y) - shared)
-    return F.when(a == b, 1.0).when(apart | (bound < least), 0.0).otherwise(exact)
+    return F.when(apart | (bound < least), False).otherwise(likeness(a, b) >= least)

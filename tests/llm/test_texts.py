@@ -180,6 +180,34 @@ def test_items_without_a_template_are_found_as_written(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(1, 1), (2, 2), (3, 3)]
 
 
+def test_stock_phrases_and_short_items_delete_nothing(spark):
+    """Made-up items of which documents share a closing phrase or a single word."""
+    items = [(1, "Compute 345 + 678 - 91 * 2. Give your answer as an integer."), (2, "Paris"), (3, "Compute 3 + 4. Give your answer as an integer.")]
+    rows = [(1, "Add the ages of two hens, 7, 9. Give your answer as an integer."), (2, "We spent the spring in Paris with friends."), (3, f"So: {items[0][1]}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["n_words"] for r in decontamination.leaks(docs, benchmark).collect()}
+    assert found == {(2, 2): 1, (3, 1): 11}
+    assert {r["doc_id"] for r in decontamination.drop_leaks(docs, benchmark).collect()} == {1, 2}
+
+
+def test_recall_of_questions_with_other_values(spark):
+    """Made-up questions over random words, each planted once with other names and numbers."""
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("bcdfglmnprst") + rng.choice("aeiou") for _ in range(3))
+    value = {"N": lambda: str(rng.randrange(2, 999)), "P": lambda: word().capitalize()}
+    items, rows = [], []
+    for i in range(60):
+        parts = ["If"] + [rng.choice(["N", "P", "N"]) if rng.random() < 0.2 else word() for _ in range(rng.randrange(15, 60))]
+        fill = lambda: " ".join(value[p]() if p in value else p for p in parts)
+        items.append((i, fill() + "?"))
+        rows += [(2 * i, " ".join(word() for _ in range(80)) + ". " + fill() + "?"), (2 * i + 1, " ".join(word() for _ in range(150)))]
+    docs, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.leaks(docs, benchmark).collect()}
+    planted = {(2 * i, i) for i in range(60)}
+    assert found <= planted and len(found) >= 0.9 * len(planted)
+
+
 def test_spot_signatures(spark):
     text = "the quick fox jumps over a lazy dog and the hen is in the old barn of a farmer"
     rows = [(text, text), (text, text[:60] + " something else entirely"), (text, "other words the same way"), ("", None), ("x", "")]
@@ -190,6 +218,42 @@ def test_spot_signatures(spark):
     assert same == empty == 1.0 and 0.3 < edited < 1.0 and other == apart == 0.0
 
 
+def plain_signatures(text):
+    """The definition in plain Python, as chains of words."""
+    anchors = {w for words in spotsigs.ANCHORS.values() for w in words}
+    words, found = re.findall(r"\w+", text.lower()), set()
+    for i, word in enumerate(words):
+        chain = [w for w in words[i + 1 :] if w not in anchors and w not in spotsigs.FILLERS][:2]
+        if word in anchors and len(chain) == 2:
+            found.add(" ".join(chain))
+    for part in re.split(r"\n|(?<=[.!?])\s", text.lower()):
+        own = re.findall(r"\w+", part)
+        if own and not anchors & set(own):
+            found |= {" ".join(own[i : i + 2]) for i in range(max(1, len(own) - 1))}
+    return found or {("whole", text)}
+
+
+def test_likeness_equals_a_plain_comparison(spark):
+    """Random sentences and lines with and without anchor words."""
+    rng = random.Random(9)
+    words = "the of der la and in fox hen barn 12 é".split()
+    text = lambda: "".join(rng.choice(words) + rng.choice([" ", " ", " ", ". ", "\n"]) for _ in range(rng.randrange(40)))
+    rows = [(a, a[: len(a) // 2] + text() if rng.random() < 0.7 else text()) for a in (text() for _ in range(150))]
+    prints = [spotsigs.fingerprint(F.col(c)) for c in "ab"]
+    found = spark.createDataFrame(rows, "a string, b string").select("a", "b", spotsigs.likeness(*prints).alias("s"), spotsigs.near(*prints, 0.5).alias("near"))
+    for a, b, likeness, near in found.collect():
+        x, y = plain_signatures(a), plain_signatures(b)
+        assert abs(likeness - len(x & y) / len(x | y)) < 1e-9 and near == (likeness >= 0.5)
+
+
+def test_one_more_sentence_keeps_a_table_alike(spark):
+    table = "SKU | Price\nx1 | 20\nx2 | 30\nx3 | 45\nx4 | 50"
+    rows = [(table, table + "\nsee the order form", table.replace("x", "bolt ").replace("0", "7") + "\nsee the order form")]
+    near = lambda b: spotsigs.likeness(spotsigs.fingerprint(F.col("a")), spotsigs.fingerprint(F.col(b)))
+    longer, other = spark.createDataFrame(rows, "a string, b string, c string").select(near("b"), near("c")).first()
+    assert longer > 0.8 and other < 0.3
+
+
 def test_tables_that_begin_alike_differ(spark):
     rows = [("SKU | Price\nx1 | 20\nx2 | 30\nx3 | 45", "SKU | Price\nbolt | 7\nnut | 8\nscrew | 9")]
     df = spark.createDataFrame(rows, "a string, b string").withColumn("c", F.concat("a", F.lit("\nx4 | 50")))
