@@ -210,7 +210,8 @@ def _clusters(firsts: DataFrame) -> DataFrame:
     counts = materialize(rows.groupBy("shingle").count().where("count > 1"), "shingle-counts")
     own = Window.partitionBy("node")
     place = F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("count", "shingle"))
-    rare = lookup_join(rows, counts, "shingle", "inner").withColumn("place", place).where("place <= spare")
+    # Both sides grow with the corpus, so they are sorted and merged at every size.
+    rare = rows.join(counts.hint("merge"), "shingle").withColumn("place", place).where("place <= spare")
     rare = materialize(rare.select("node", "shingle"), "rare-shingles")
     lowest = rare.groupBy("shingle").agg(F.min("node").alias("low"))
     reach = connected_components(rare.join(lowest, "shingle").select("node", "low"))
