@@ -23,7 +23,7 @@ Template = Callable[[list[Turn]], str]
 START, END = "<|im_start|>", "<|im_end|>"
 PROBE = "\ue000"
 # Turns before the current one that a template gets to see if it treats each turn alone.
-CONTEXT_TURNS = 16
+CONTEXT_TURNS = 1
 LOSS_ROLE = "assistant"
 
 
@@ -100,7 +100,7 @@ def format_turns(
             ids, rows = batch.column(0).to_pylist(), []
             for conv, role, text in zip(ids, batch.column(1).to_pylist(), batch.column(2)):
                 if conv != current:
-                    current, before = conv, template([])
+                    current, before = conv, ""  # some templates need a turn
                     context.clear()
                 turn = (role or "", text.as_py() or "")
                 piece, start, end, rewritten, before = locate(list(context), turn, before, template)
@@ -108,7 +108,7 @@ def format_turns(
                 dropped = len(context) == context_turns
                 context.append(turn)
                 if dropped:
-                    before = template(list(context))
+                    before = template(list(context)) if context else ""
             kinds = [pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.bool_()]
             found = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)]
             names = ["conv_id", "piece", "text_start", "text_end", "loss", "rewritten"]

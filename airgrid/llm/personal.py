@@ -9,6 +9,8 @@ data marks the other identifiers that it introduces as well.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +25,13 @@ CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 KINDS = ["email", "ip", "card", "phone"]
 
-# Identifiers of unknown kind: words with a digit and at least five more characters.
-UNKNOWN = r"(?<![\p{L}\p{N}_.@+-])(?=[\p{L}_.@+-]*+[0-9])[\p{L}\p{N}_.@+-]{6,}+"
+# Identifiers of unknown kind: groups of digits with spaces between, and words of six
+# or more characters with a digit or one of _ @ +.
+NUMBER = r"[0-9]++(?:[()/.-]{1,2}[0-9]++)*+"
+UNKNOWN = (
+    r"(?<![\p{L}\p{N}_.@+-])(?:(?=[0-9 ()/.-]{6})" + NUMBER + rf"(?: (?=[0-9][0-9]){NUMBER})++(?![\p{{L}}\p{{N}}_@])"
+    r"|(?=[\p{L}.-]*+[0-9_@+])[\p{L}\p{N}_.@+-]{6,}+)"
+)
 CONTEXT_CHARS = 60  # looked at for the two words before an identifier
 ROUNDS = 3
 MIN_CONFIDENCE = 0.8
@@ -32,17 +39,34 @@ MIN_SEEDS = 5  # different values, known or confidently discovered, that a patte
 BLOCK = 256
 
 
-def _running_sum(lengths: str) -> str:
-    """0 and the sums of the first 1, 2, ... elements but all, in time near linear."""
+def _running(values: str, join: Callable[[str, str], str]) -> str:
+    """0 and what the first 1, 2, ... elements but all come to, such as their sum, in time near linear."""
     inner = (
-        f"transform(sequence(0, (size({lengths}) - 1) div {BLOCK}), b -> aggregate(slice({lengths}, b * {BLOCK} + 1, "
-        f"{BLOCK}), array(0L), (s, x) -> array_append(s, element_at(s, -1) + x)))"
+        f"transform(sequence(0, (size({values}) - 1) div {BLOCK}), b -> aggregate(slice({values}, b * {BLOCK} + 1, "
+        f"{BLOCK}), array(0L), (s, x) -> array_append(s, {join('element_at(s, -1)', 'x')})))"
     )
     return (
         f"flatten(zip_with({inner}, aggregate({inner}, array(0L), (s, b) -> "
-        f"array_append(s, element_at(s, -1) + element_at(b, -1))), "
-        f"(b, o) -> if(b IS NULL, array(), transform(slice(b, 1, greatest(size(b) - 1, 0)), x -> x + o))))"
+        f"array_append(s, {join('element_at(s, -1)', 'element_at(b, -1)')})), "
+        f"(b, o) -> if(b IS NULL, array(), transform(slice(b, 1, greatest(size(b) - 1, 0)), x -> {join('x', 'o')}))))"
+    )
+
+
+def _apart(spans: str, known: str) -> str:
+    """Those of ``spans`` that overlap none of ``known``.
+
+    The text is cut into up to ``BLOCK`` cells, and a span is compared only with
+    the known ones in its own cells.
+    """
+    width = f"greatest(1000L, array_max(transform({known}, k -> k.end)) div {BLOCK} + 1)"
+    cells = (
+        f"transform(sequence(0L, array_max(transform({known}, k -> k.end)) div w), "
+        f"c -> filter({known}, k -> k.start < (c + 1) * w AND k.end > c * w))"
     )
+    # Inside the lambdas the width and the cells have names, so they are worked out once.
+    hit = "exists(sequence(o.start div w, (o.end - 1) div w), c -> exists(get(cells, cast(c AS int)), k -> k.start < o.end AND o.start < k.end))"
+    kept = f"transform(array({cells}), cells -> filter({spans}, o -> NOT coalesce({hit}, false)))[0]"
+    return f"if(size({known}) = 0, {spans}, transform(array({width}), w -> {kept})[0])"
 
 
 def _matches(df: DataFrame, regex: str, name: str, keep: str) -> DataFrame:
@@ -55,7 +79,7 @@ def _matches(df: DataFrame, regex: str, name: str, keep: str) -> DataFrame:
         "_between", F.when(some, F.split("text", regex, -1))
     )
     lengths = "transform(_m, (m, i) -> cast(length(_between[i]) + length(m) AS long))"
-    df = df.withColumn("_sum", F.when(some, F.expr(_running_sum("_l").replace("_l", lengths))))
+    df = df.withColumn("_sum", F.when(some, F.expr(_running(lengths, lambda a, b: f"{a} + {b}"))))
     value = (
         "transform(_m, (m, i) -> named_struct('start', _sum[i] + length(_between[i]), "
         f"'end', _sum[i] + length(_between[i]) + length(m), 'value', m, 'before', right(_between[i], {CONTEXT_CHARS})))"
@@ -148,9 +172,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     df = known_spans(docs.select("doc_id", "text"))
     df = _matches(df, UNKNOWN, "other", "")
     df = df.withColumn("known", F.expr(f"concat({', '.join(_labelled(k) for k in KINDS)})"))
-    apart = "filter(other, o -> NOT exists(known, k -> k.start < o.end AND o.start < k.end))"
     spans = materialize(
-        df.select("doc_id", F.xxhash64("text").alias("digest"), "known", F.expr(apart).alias("unknown")), "personal"
+        df.select("doc_id", F.xxhash64("text").alias("digest"), "known", F.expr(_apart("other", "known")).alias("unknown")), "personal"
     )
     found = (
         discover(spans)
@@ -194,12 +217,13 @@ def redact(docs: DataFrame) -> DataFrame:
         docs.withColumn("_d", F.xxhash64("text")), marked, F.expr("doc_id <=> _id AND _d = _digest"), "left"
     )
     # Spans in order; one that begins inside an earlier one only extends what is cut out.
+    ordered = F.array_sort(F.transform("_spans", lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), m["kind"].alias("kind"))))
+    joined = joined.withColumn("_spans", ordered)
+    ends = "transform(_spans, m -> m.end)"
+    joined = joined.withColumn("_cut", F.when(F.col("_spans").isNotNull(), F.expr(_running(ends, lambda a, b: f"greatest({a}, {b})"))))
     walk = (
-        "aggregate(array_sort(transform(_spans, m -> named_struct('start', m.start, 'end', m.end, 'kind', m.kind))), "
-        "named_struct('at', 0L, 'parts', cast(array() AS array<string>)), (s, m) -> named_struct("
-        "'at', greatest(s.at, m.end), 'parts', if(m.start < s.at, s.parts, array_append(s.parts, concat("
-        "substring(text, cast(s.at + 1 AS int), cast(m.start - s.at AS int)), '<', upper(m.kind), '>')))), "
-        "s -> concat(array_join(s.parts, ''), substring(text, cast(s.at + 1 AS int))))"
+        "concat(array_join(transform(_spans, (m, i) -> if(m.start < _cut[i], '', concat(substring(text, cast(_cut[i] + 1 AS int), "
+        f"cast(m.start - _cut[i] AS int)), '<', upper(m.kind), '>'))), ''), substring(text, cast(array_max({ends}) + 1 AS int)))"
     )
     text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.expr(walk))
     out = joined.withColumn("text", text)

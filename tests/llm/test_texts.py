@@ -90,6 +90,15 @@ def test_chat_round_trip_with_control_strings(spark):
     assert found[2]["turns_sha256"] == hashlib.sha256(b"\na\nx\\\ny\nb\n").hexdigest()
 
 
+def test_templates_may_need_a_turn(spark):
+    """A made-up template that opens with the first turn's role."""
+    template = lambda turns: f"<{turns[0][0]}>" + "".join(f"[{t}]" for _, t in turns)
+    turns = spark.createDataFrame([(1, 0, "user", "a"), (1, 1, "assistant", "b"), (2, 0, "system", "c")], "conv_id long, turn long, role string, text string")
+    found = {(r["conv_id"], r["piece"][r["text_start"] : r["text_end"]]): r for r in chat.format_turns(turns, template).collect()}
+    assert {k: r["piece"] for k, r in found.items()} == {(1, "a"): "<user>[a]", (1, "b"): "[b]", (2, "c"): "<system>[c]"}
+    assert not any(r["rewritten"] for r in found.values())
+
+
 def test_template_that_rewrites_history_is_reported():
     forgetful = lambda turns: "".join(f"[{t if i == len(turns) - 1 else '-'}]" for i, (_, t) in enumerate(turns))
     first = [("user", "hello")]
@@ -134,6 +143,29 @@ def test_context_gives_unknown_identifiers_away(spark):
     assert {r["text"] for r in personal.redact(docs).collect()} == {"please write to <EMAIL> today", "room user50x_at_mail"}
 
 
+def test_context_gives_spaced_numbers_and_names_away(spark):
+    """Made-up phone numbers teach a phrase; national numbers and a handle without a digit follow it."""
+    rows = [(i, f"please call me on +49 170 55501{i} soon") for i in range(10, 70)]
+    rows += [(1, "please call me on 030 1234567 soon"), (2, "please call me on 030-1234567."), (3, "please call me on my_handle soon"), (4, "in 2024 12 people met")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = {r["doc_id"]: r["text"] for r in personal.redact(docs).collect()}
+    assert texts[1] == texts[3] == texts[10] == "please call me on <PHONE> soon" and texts[4] == rows[-1][1]
+    assert texts[2].startswith("please call me on <PHONE>")
+
+
+def test_many_addresses_in_one_text(spark):
+    """Made-up addresses, some inside longer identifiers; the report equals a plain listing."""
+    parts = [f"é u{i}@mail.example 10.0.{i % 256}.7 id_{i}_x {i}@x" for i in range(4000)]
+    text = " ".join(parts)
+    docs = spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")
+    redacted = personal.redact(docs).where("doc_id = 1").first()["text"]
+    assert redacted == " ".join(f"é <EMAIL> <IP> id_{i}_x {i}@x" for i in range(4000))
+    report = {r["doc_id"]: r for r in personal.span_report(personal.find_personal_data(docs)).collect()}
+    spans = [f"{k}:{m.start()}:{m.end()}" for k, p in (("email", r"u\d+@mail.example"), ("ip", r"10\.0\.\d+\.7")) for m in re.finditer(p, text)]
+    assert report[1]["spans"] == ",".join(spans) and report[1]["base_sha256"] == hashlib.sha256(",".join(spans).encode()).hexdigest()
+    assert (report[1]["n_email"], report[1]["n_ip"], report[2]["n_email"], report[2]["spans"]) == (4000, 4000, 0, "")
+
+
 def test_discovered_identifiers_teach_further_patterns(spark):
     """Made-up addresses and account names; the names behind one phrase teach another."""
     rows = [(i, f"please write to user{i}@mail.example today") for i in range(100)]
