@@ -21,6 +21,7 @@ from airgrid.operators import (
     cleaning,
     history,
     measures,
+    neighbours,
     patterns,
     pollution,
     quality,
@@ -322,6 +323,10 @@ def period_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.period_percentiles(stored)
 
 
+def estimate_from_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return neighbours.estimate_from_neighbours(read_table(spark, tables_dir, "locations"), _hourly(spark, tables_dir))
+
+
 def partner_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both deliveries are deduplicated by the same rules and then compared."""
     uploads = read_table(spark, tables_dir, "partner_uploads")
