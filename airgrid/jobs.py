@@ -19,6 +19,7 @@ from airgrid.operators import (
     air_index,
     analytics,
     cleaning,
+    forecast,
     history,
     measures,
     neighbours,
@@ -327,6 +328,14 @@ def estimate_from_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return neighbours.estimate_from_neighbours(read_table(spark, tables_dir, "locations"), _hourly(spark, tables_dir))
 
 
+def forecast_pollution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast from the clean landing table, and keep the errors on the last known day as a table."""
+    clean = clean_readings(spark, tables_dir)
+    found = materialize(forecast.forecast_pollution(clean), "forecasts")
+    replace_table(forecast.forecast_errors(found, clean), kept_table(spark, "forecast_errors"))
+    return found
+
+
 def partner_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both deliveries are deduplicated by the same rules and then compared."""
     uploads = read_table(spark, tables_dir, "partner_uploads")
