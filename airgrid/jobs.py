@@ -27,6 +27,7 @@ from airgrid.operators import (
     pollution,
     quality,
     quantiles,
+    similar,
     summaries,
     timeseries,
 )
@@ -336,6 +337,10 @@ def forecast_pollution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found
 
 
+def similar_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return similar.similar_days(fill_missing_hours(spark, tables_dir))
+
+
 def partner_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both deliveries are deduplicated by the same rules and then compared."""
     uploads = read_table(spark, tables_dir, "partner_uploads")
@@ -465,6 +470,15 @@ def refresh_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replace_table(days, kept_table(spark, "dashboard"))
 
 
+def health_bulletin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean all sources, keep the hourly forecasts as a table, then replace the bulletin."""
+    from airgrid.plans import bulletin
+
+    clean = clean_all_sources(spark, tables_dir)
+    forecasts = replace_table(forecast.forecast_pollution(clean), kept_table(spark, "forecasts"))
+    return replace_table(bulletin.health_bulletin(clean, forecasts), kept_table(spark, "health_bulletin"))
+
+
 # Streams over the landed tables.
 
 def stream_ingest_feeds(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -46,29 +46,40 @@ def air_index(levels: dict[str, Column]) -> list[Column]:
     return [aqi.alias("aqi"), category.otherwise(AQI_BANDS[-1][0]).alias("aqi_category"), leading.alias("leading_pollutant")]
 
 
-def daily_air_quality_index(hourly: DataFrame) -> DataFrame:
-    """Each place's index for every day, its band and the pollutant behind it.
+def period_index(rows: DataFrame, period: str) -> DataFrame:
+    """The index of each place over each ``period``, its band and the pollutant behind it.
 
-    A pollutant counts by its daily mean, ozone by its highest mean over eight
-    hours.  For these, the evening before is also sent to the next day.  So each
-    day of a place is worked out on its own, and no task gets a place's whole series.
+    A pollutant counts by its mean, ozone by its highest mean over eight hours.
+    Rows: city, ``period``, timestamp, the pollutants and inside, which is false for
+    the hours just before the period; only ozone's means reach back to these.
     """
     micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("timestamp"))
-    day = F.to_date("timestamp")
-    days = F.when(F.hour("timestamp") >= 24 - OZONE_HOURS, F.array(day, F.date_add(day, 1))).otherwise(F.array(day))
-    rows = hourly.select("city", *spec.POLLUTANTS, micros.alias("at"), day.alias("own"), F.explode(days).alias("reading_date"))
-    recent = Window.partitionBy("city", "reading_date").orderBy("at").rangeBetween(1 - OZONE_HOURS * 3_600_000_000, 0)
+    recent = Window.partitionBy("city", period).orderBy("at").rangeBetween(1 - OZONE_HOURS * 3_600_000_000, 0)
     smooth = F.when(F.count("ozone").over(recent) >= LEAST_OZONE_VALUES, F.avg("ozone").over(recent))
     enough = lambda p: F.count(p) >= LEAST_VALUES
     levels = {p: F.when(enough(p), F.avg(p)) for p in spec.POLLUTANTS if p != "ozone"}
     levels["ozone"] = F.when(enough("ozone"), F.max("smooth"))
-    daily = (
-        rows.withColumn("smooth", smooth)
-        .where("own = reading_date")
-        .groupBy("city", "reading_date")
+    found = (
+        rows.select("city", period, *spec.POLLUTANTS, micros.alias("at"), "inside")
+        .withColumn("smooth", smooth)
+        .where("inside")
+        .groupBy("city", period)
         .agg(*[levels[p].alias(p) for p in INDEX_LEVELS])
     )
-    return daily.select("city", "reading_date", *air_index({p: F.col(p) for p in INDEX_LEVELS}))
+    return found.select("city", period, *air_index({p: F.col(p) for p in INDEX_LEVELS}))
+
+
+def daily_air_quality_index(hourly: DataFrame) -> DataFrame:
+    """Each place's index for every day, its band and the pollutant behind it.
+
+    The evening before is also sent to the next day, for the means of ozone.  So
+    each day of a place is worked out on its own, and no task gets a place's whole
+    series.
+    """
+    day = F.to_date("timestamp")
+    days = F.when(F.hour("timestamp") >= 24 - OZONE_HOURS, F.array(day, F.date_add(day, 1))).otherwise(F.array(day))
+    rows = hourly.select("city", "timestamp", *spec.POLLUTANTS, F.explode(days).alias("reading_date"))
+    return period_index(rows.withColumn("inside", F.col("reading_date") == day), "reading_date")
 
 
 def _index_sql(pollutant: str) -> str:
