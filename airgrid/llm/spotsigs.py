@@ -13,9 +13,13 @@ are told apart without looking inside.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airgrid.sources.scratch import materialize
+
 # Frequent words of prose, spread evenly.
 ANCHORS = {
     "en": ["a", "an", "the", "is", "was", "are", "of", "to"],
@@ -28,6 +32,8 @@ FILLERS = ["and", "in", "that", "it", "den", "zu", "mit", "que", "du", "en", "po
 CHAIN_WORDS = 2
 # Sets are dealt into classes in which lengths differ by at most this factor.
 CLASS_FACTOR = 2.0
+# At most so many signatures are known as common, each with more than this part of all entries.
+COMMON_SIGNATURES = 100_000
 
 LETTER = r"[\p{L}\p{M}\p{N}]"
 OTHERS = r"[^\p{L}\p{M}\p{N}]++"
@@ -95,3 +101,57 @@ def near(a: Column, b: Column, least: float = 0.8) -> Column:
     apart = F.abs(length_class(x) - length_class(y)) > F.ceil(F.log(CLASS_FACTOR, F.lit(1 / least)))
     bound = F.least(F.size(x), F.size(y)) / F.greatest(F.size(x), F.size(y))
     return F.when(apart | (bound < least), False).otherwise(likeness(a, b) >= least)
+
+
+def fingerprint_groups(docs: DataFrame) -> DataFrame:
+    """(doc_id, group, fingerprint): documents with equal fingerprints have the same ``group``.
+
+    One row per input row; a null text counts as empty.
+    """
+    prints = docs.select("doc_id", fingerprint(F.col("text")).alias("fingerprint"))
+    return prints.select("doc_id", F.md5("fingerprint").alias("group"), "fingerprint")
+
+
+def near_groups(groups: DataFrame, least: float = 0.8) -> DataFrame:
+    """All pairs of different fingerprints that are at least so alike: (group_a, group_b, likeness).
+
+    ``groups`` comes from ``fingerprint_groups`` and says which documents a group
+    stands for.  ``group_a`` has the shorter set, or the smaller name in a tie.
+
+    Two near sets share one of their rarest signatures, so only these are looked
+    up, and only among sets of a length class near enough.  A pair is dropped
+    before its sets are compared where their lengths, or the signatures left
+    behind the shared one, are too few for the likeness asked for.
+    """
+    sets = materialize(groups.select("group", "fingerprint").dropDuplicates(["group"]), "signature-sets")
+    entries = sets.select("group", F.explode(F.split("fingerprint", " ")).alias("signature"))
+    total = entries.count()
+    common = entries.groupBy("signature").count().where(F.col("count") > total / COMMON_SIGNATURES)
+    size = F.size("signatures")
+    ordered = (
+        entries.join(F.broadcast(common), "signature", "left")
+        .groupBy("group")
+        .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "signature"))).alias("signatures"))
+        .select("group", size.alias("n"), length_class(F.col("signatures")).alias("class"), "signatures")
+    )
+    rarest = F.slice("signatures", 1, (F.col("n") - F.ceil(F.col("n") * least - 1e-9) + 1).cast("int"))
+    probes = ordered.select("group", "n", "class", F.posexplode(rarest).alias("at", "entry")).withColumn("signature", F.col("entry.signature"))
+    probes = materialize(probes.drop("entry"), "signature-probes")
+    reach = math.ceil(math.log(1 / least, CLASS_FACTOR))
+    shorter = probes.withColumn("class", F.explode(F.sequence("class", F.col("class") + reach))).alias("a")
+    left = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))
+    may_be_near = (
+        (F.struct("a.n", "a.group") < F.struct("b.n", "b.group"))
+        & (F.col("a.n") >= F.col("b.n") * least - 1e-9)
+        & (left >= (F.col("a.n") + F.col("b.n")) * (least / (1 + least)) - 1e-9)
+    )
+    same = (F.col("a.signature") == F.col("b.signature")) & (F.col("a.class") == F.col("b.class"))
+    pairs = shorter.join(probes.alias("b"), same & may_be_near).select(F.col("a.group").alias("group_a"), F.col("b.group").alias("group_b"))
+    side = lambda name: sets.select(F.col("group").alias(f"group_{name}"), F.col("fingerprint").alias(name))
+    return (
+        pairs.distinct()
+        .join(side("a"), "group_a")
+        .join(side("b"), "group_b")
+        .select("group_a", "group_b", likeness(F.col("a"), F.col("b")).alias("likeness"))
+        .where(F.col("likeness") >= least)
+    )

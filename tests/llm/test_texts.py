@@ -278,6 +278,27 @@ def test_likeness_equals_a_plain_comparison(spark):
         assert abs(likeness - len(x & y) / len(x | y)) < 1e-9 and near == (likeness >= 0.5)
 
 
+def test_near_fingerprints_equal_a_comparison_of_all_pairs(spark):
+    """Random texts with edited and exact copies; every text begins with the same sentence."""
+    rng = random.Random(4)
+    words = [w + str(i) for i in range(60) for w in ("the fox", "hen", "of barn")]
+    texts = [None, "", "", "hen"]
+    for _ in range(60):
+        text = [rng.choice(words) for _ in range(rng.randrange(1, 70))]
+        for _ in range(rng.randrange(5)):
+            texts.append("The shop is open to all guests. " + " ".join(text))
+            text[rng.randrange(len(text))] = rng.choice(words)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("group", F.lit("x"))
+    groups = spotsigs.fingerprint_groups(docs)
+    sets = {r["group"]: set(r["fingerprint"].split()) for r in groups.collect()}
+    assert groups.count() == len(texts) and groups.where("doc_id < 3").select("group").distinct().count() == 1
+    for least in (0.5, 0.8):
+        near = {frozenset((a, b)) for a in sets for b in sets if a < b and len(sets[a] & sets[b]) >= least * len(sets[a] | sets[b])}
+        found = [frozenset(r[:2]) for r in spotsigs.near_groups(groups, least).collect()]
+        assert len(near) > 20 and len(found) == len(near) and set(found) == near
+    assert spotsigs.near_groups(groups.limit(0)).count() == 0
+
+
 def test_one_more_sentence_keeps_a_table_alike(spark):
     table = "SKU | Price\nx1 | 20\nx2 | 30\nx3 | 45\nx4 | 50"
     rows = [(table, table + "\nsee the order form", table.replace("x", "bolt ").replace("0", "7") + "\nsee the order form")]
