@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airgrid.operators.timeseries import FILL_MISSING_HOURS_SQL
 from airgrid.sources.scratch import materialize
 
 SIMILAR_DAYS = 5
-# The search starts with days this near (the root of the summed squared differences
-# over 24 hours, so about 4 micrograms an hour) and widens where they don't suffice.
-FIRST_DISTANCE, WIDEN = 20.0, 2.0
-SCHEMA = "city string, day date, position int, similar_city string, similar_day date, distance double"
+# Days are compared in blocks of about this many, and within them so many pairs at a time (8 MB).
+BLOCK_DAYS, PAIRS = 16_384, 1_000_000
 
 
 def day_curves(filled: DataFrame) -> DataFrame:
@@ -25,31 +27,54 @@ def day_curves(filled: DataFrame) -> DataFrame:
     return days.dropna(subset=[f"h{h}" for h in range(24)]).select("city", "day", F.array(*[f"h{h}" for h in range(24)]).alias("curve"))
 
 
-def _coordinates() -> list[Column]:
-    """A curve's level and its daily swing, as lengths along three directions at right angles.
-
-    So two curves are never nearer to each other than their coordinates.
-    """
-    turn = [2 * math.pi * h / 24 for h in range(24)]
-    directions = [[1 / math.sqrt(24)] * 24, *[[f(t) / math.sqrt(12) for t in turn] for f in (math.cos, math.sin)]]
-    return [F.expr(" + ".join(f"curve[{h}] * {w:.17e}D" for h, w in enumerate(d))).alias(n) for n, d in zip("xyz", directions)]
-
-
-def _cell(edge: float) -> dict[str, Column]:
-    """The cube of width ``edge`` in which a curve lies."""
-    return {axis: F.floor(F.col(axis) / edge) for axis in "xyz"}
-
-
-def _within(asking: DataFrame, days: DataFrame, radius: float) -> DataFrame:
-    """Earlier days at most ``radius`` from each place's latest day: they lie in its own cube or one that touches it."""
-    cells = asking.withColumnRenamed("curve", "latest").withColumns(_cell(radius))
-    for axis in "xyz":
-        cells = cells.withColumn("_step", F.explode(F.expr("sequence(-1, 1)"))).withColumn(axis, F.col(axis) + F.col("_step")).drop("_step")
-    past = days.withColumnsRenamed({"city": "similar_city", "day": "similar_day"}).withColumns(_cell(radius))
-    squares = " + ".join(f"(latest[{h}] - curve[{h}]) * (latest[{h}] - curve[{h}])" for h in range(24))
-    pairs = cells.join(past, ["x", "y", "z"]).where("similar_day < day")
-    pairs = pairs.select("city", "day", "wanted", "similar_city", "similar_day", F.expr(f"sqrt({squares})").alias("distance"))
-    return pairs.where(F.col("distance") <= radius)
+def _curves(days: pa.Table) -> np.ndarray:
+    """One row of 24 values per day."""
+    return pc.list_flatten(days["curve"]).to_numpy().reshape(-1, 24)
+
+
+def _bounds(squares: np.ndarray, count: int) -> np.ndarray:
+    """For each row a value that at least ``count`` of its squares don't exceed, read off the first of them; else infinity."""
+    first = squares[:, : max(2048, count)]
+    return np.partition(first, count - 1)[:, count - 1 : count] if first.shape[1] >= count else np.full((len(first), 1), np.inf)
+
+
+def _nearest_in_block(count: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A function of a block of latest days and one of past days: the ``count`` nearest earlier days of each latest day."""
+
+    def nearest(latest: pa.Table, past: pa.Table) -> pa.Table:
+        # In the order that decides between equal distances.
+        past = past.take(pc.sort_indices(past, [("city", "ascending"), ("day", "ascending")], null_placement="at_start"))
+        asked, known = _curves(latest), _curves(past)
+        asked_on, known_on = (t["day"].cast(pa.int32()).to_numpy() for t in (latest, past))
+        lengths = (known * known).sum(axis=1)
+        found = []
+        step = max(1, PAIRS // max(1, len(known)))
+        for start in range(0, len(asked) if len(known) else 0, step):
+            some = asked[start : start + step]
+            # The matrix product gives squared distances up to rounding, which ``slack`` covers; those that matter are taken again exactly.
+            own = (some * some).sum(axis=1)[:, None]
+            squares = (-2 * some) @ known.T
+            squares += lengths
+            squares += own
+            np.copyto(squares, np.inf, where=known_on >= asked_on[start : start + step, None])
+            slack = 1e-12 * (own + lengths.max())
+            row, column = np.nonzero(~(squares > _bounds(squares, count) + slack))
+            earlier = known_on[column] < asked_on[start + row]
+            row, column = row[earlier], column[earlier]
+            exact = np.zeros(len(row))
+            for hour in range(24):
+                exact += (some[row, hour] - known[column, hour]) ** 2
+            order = np.lexsort((column, exact, row))
+            row, column, exact = row[order], column[order], exact[order]
+            best = np.arange(len(row)) - np.searchsorted(row, row) < count
+            found.append((start + row[best], column[best], np.sqrt(exact[best])))
+        row, column, distance = (np.concatenate(x) for x in zip(*found)) if found else (np.array([], int), np.array([], int), np.array([]))
+        ours, theirs = latest.take(row), past.take(column)
+        return pa.table({
+            "city": ours["city"], "day": ours["day"], "similar_city": theirs["city"], "similar_day": theirs["day"], "distance": distance,
+        })
+
+    return nearest
 
 
 def similar_days(filled: DataFrame, count: int = SIMILAR_DAYS) -> DataFrame:
@@ -60,29 +85,28 @@ def similar_days(filled: DataFrame, count: int = SIMILAR_DAYS) -> DataFrame:
     earlier days are given where there are fewer than ``count``, and none for places
     without any.
 
-    The result is exact.  The search goes outwards, and only places that still lack
-    similar days go on to the next distance, so days are never paired with all others.
+    The result is exact: each latest day is compared with every day.  Hourly values
+    differ in too many ways for a grid or a tree to leave out many days, whereas
+    matrix products of blocks of days take nanoseconds a pair.  Only the ``count``
+    nearest of each block leave it.
     """
-    days = materialize(day_curves(filled).select("*", *_coordinates()), "day-curves")
-    latest = days.groupBy("city").agg(F.max_by(F.struct("day", "curve", *"xyz"), "day").alias("last")).select("city", "last.*")
-    # How many days there are before each date: one row per date.
-    before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = days.groupBy("day").agg(F.count("*").alias("n")).select("day", F.sum("n").over(before).alias("earlier"))
-    wanted = F.least(F.col("earlier"), F.lit(count))
-    asking = materialize(latest.join(earlier, "day").where("earlier > 0").withColumn("wanted", wanted), "latest-days")
-
-    place = Window.partitionBy("city")
-    position = F.row_number().over(place.orderBy("distance", "similar_city", "similar_day"))
-    found, radius = filled.sparkSession.createDataFrame([], SCHEMA), FIRST_DISTANCE
-    while not asking.isEmpty():
-        ranked = _within(asking, days, radius).withColumn("position", position).where(F.col("position") <= count)
-        enough = F.count("*").over(place) == F.col("wanted")
-        done = materialize(ranked.withColumn("enough", enough).where("enough"), "similar-days").select(*found.columns)
-        found = found.unionByName(done)
-        served = done.where("position = 1").select(F.col("city").alias("_done"))
-        asking = materialize(asking.join(served, F.col("city").eqNullSafe(F.col("_done")), "left_anti"), "latest-days")
-        radius *= WIDEN
-    return found
+    days = materialize(day_curves(filled), "day-curves")
+    latest = days.groupBy("city").agg(F.max_by(F.struct("day", "curve"), "day").alias("last")).select("city", "last.*")
+    n = days.agg(F.count("*").alias("days"), F.count_distinct(F.struct("city")).alias("places")).first()
+    blocks, asking = (max(1, math.ceil(x / BLOCK_DAYS)) for x in (n["days"], n["places"]))
+
+    def dealt(table: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
+        """Each row in a block of its own table, once for each block of the other."""
+        table = table.withColumn(own, F.pmod(F.xxhash64("city", "day"), F.lit(own_blocks)))
+        table = table.withColumn(other, F.explode(F.expr(f"sequence(0L, {other_blocks - 1}L)")))
+        return table.repartition(blocks * asking, "asking", "past")
+
+    pairs = dealt(latest, "asking", asking, "past", blocks).groupBy("asking", "past").cogroup(
+        dealt(days, "past", blocks, "asking", asking).groupBy("asking", "past"))
+    near = pairs.applyInArrow(_nearest_in_block(count), "city string, day date, similar_city string, similar_day date, distance double")
+    position = F.row_number().over(Window.partitionBy("city").orderBy("distance", "similar_city", "similar_day"))
+    ranked = near.withColumn("position", position).where(F.col("position") <= count)
+    return ranked.select("city", "day", "position", "similar_city", "similar_day", "distance")
 
 
 SIMILAR_DAYS_SQL = f"""

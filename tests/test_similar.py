@@ -4,6 +4,7 @@ from conftest import data_dir
 from duck import assert_same, duck
 
 from airgrid import jobs
+from airgrid.operators import similar
 from airgrid.operators.similar import SIMILAR_DAYS_SQL, similar_days
 
 START = dt.datetime(2025, 6, 1)
@@ -40,3 +41,25 @@ def test_odd_rows(spark):
     rows = hours("B", 0, 5.0) + hours("A", 0, 5.0) + hours(None, 1, 5.0) + hours("C", 1, float("nan")) + hours("B", 0, 5.0)
     assert find(spark, rows) == [(None, 2, 1, "A", 1, 0.0), (None, 2, 2, "B", 1, 0.0)]
     assert find(spark, []) == []
+
+
+def test_days_in_several_blocks_match_a_comparison_of_all(spark, monkeypatch):
+    """Made-up days, many of them equal, in blocks of a few days."""
+    monkeypatch.setattr(similar, "BLOCK_DAYS", 7)
+    levels = {(f"P{p:02}", d): float((p * 7 + d * 5) % 9) for p in range(12) for d in range(4)}
+    got = find(spark, [row for (city, d), level in levels.items() for row in hours(city, d, level)], count=3)
+    want = []
+    for city in sorted({c for c, _ in levels}):
+        past = sorted((abs(levels[city, 3] - v) * 24**0.5, c, d + 1) for (c, d), v in levels.items() if d < 3)
+        want += [(city, 4, i, c, d, round(x, 6)) for i, (x, c, d) in enumerate(past[:3], 1)]
+    assert got == want
+
+
+def test_the_number_of_jobs_does_not_follow_the_distances(spark):
+    """Made-up days that lie ever further apart are found in as many Spark jobs as days that are alike."""
+    def jobs_for(group, levels):
+        spark.sparkContext.setJobGroup(group, group)
+        find(spark, [row for i, level in enumerate(levels) for row in hours(f"P{i}", i, level)])
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs_for("far", [10.0**i for i in range(6)]) <= jobs_for("near", [10.0] * 6) + 2
