@@ -439,8 +439,8 @@ def upsert_hourly_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resume_cleaning_after_stop(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Commit every landed file in order, republishing after each, and return
-    the final table."""
+    """Commit every landed file in order, republishing after each commit, and
+    return the final table."""
     from airgrid.plans import resume
 
     state = work_dir or scratch_folder(spark, "resume")

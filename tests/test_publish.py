@@ -39,6 +39,18 @@ def test_resume_after_stops_ends_with_full_clean(spark, scratch):
     assert rows(resume.published_clean(spark, state)) == rows(full)
 
 
+def test_many_files_need_few_republishes(spark, scratch, monkeypatch):
+    """File names made up for the test: every 50 lines land as one file."""
+    d = data_dir("sf0.001")
+    raw = read_table(spark, d, "raw_readings").withColumn("source_file", F.floor(F.col("_seq") / 50).cast("string"))
+    files_total, state, republished = raw.select("source_file").distinct().count(), os.path.join(scratch, "state"), []
+    monkeypatch.setattr(resume, "_republish", lambda spark, paths, state_dir, aliases, complete: republished.append(complete))
+    assert files_total > 20
+    assert resume.resume_cleaning(raw, read_table(spark, d, "place_aliases"), state) == files_total
+    assert resume.committed_files(spark, state).count() == files_total
+    assert 2 <= len(republished) <= 4 and republished[-1] and not any(republished[:-1])
+
+
 def test_merge_is_idempotent_and_new_rows_win(spark, scratch):
     d = data_dir("sf0.001")
     target = os.path.join(scratch, "hourly")
