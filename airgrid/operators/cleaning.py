@@ -23,7 +23,7 @@ from airgrid.functions import (
 )
 from airgrid.operators.joins import lookup_join
 from airgrid.sources.scratch import materialize
-from airgrid.sources.tables import spread
+from airgrid.sources.tables import deal, spread
 
 
 def _alias_table(aliases: DataFrame) -> DataFrame:
@@ -164,7 +164,7 @@ def dedupe_readings(readings: DataFrame, order: str = "_seq") -> DataFrame:
     output keeps ``order`` of the winning row and ``_contents``.
     """
     # Dealing lines out by key first serves both groupings with one shuffle.
-    dealt = usable(readings).repartition("city", "timestamp")
+    dealt = deal(usable(readings), readings.count(), "city", "timestamp")
     return keep_last(drop_exact_duplicates(dealt, order), order)
 
 

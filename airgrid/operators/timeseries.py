@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from airgrid import spec
 from airgrid.functions import day_number
 from airgrid.sources.scratch import materialize
+from airgrid.sources.tables import deal
 
 DEFAULT_CHUNK_DAYS = 7
 _CHUNK = "_chunk"
@@ -44,6 +45,7 @@ def interpolate_by_position(
     cols = cols or [c for c in spec.MEASURES if c in df.columns]
     out_cols = df.columns
     rows = df.withColumn(_CHUNK, F.floor(day_number(F.col(order)) / chunk_days))
+    rows = deal(rows, df.count(), key, _CHUNK)
     local = Window.partitionBy(key, _CHUNK).orderBy(order)
     rows = rows.withColumn(_RN, F.row_number().over(local))
 

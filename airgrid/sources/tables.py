@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,29 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+# Rows a task sorts or groups at once (up to 300 MB with all measures), and those worth a task of their own.
+TASK_ROWS, LEAST_TASK_ROWS = 100_000, 10_000
+# Beyond this many tasks, Spark gathers the rows it deals out in memory instead of writing
+# them straight to disk (spark.shuffle.sort.bypassMergeThreshold), so tasks grow first.
+DIRECT_TASKS, MOST_TASK_ROWS = 200, 400_000
+
+
+def deal(df: DataFrame, rows: int, *cols: str) -> DataFrame:
+    """Bring the rows that are equal in ``cols`` together, in tasks that stay small however long the table is.
+
+    ``rows`` is about how many rows ``df`` has.  Left to itself, Spark judges tasks
+    by their compressed size, and each then holds a share of memory that grows
+    with the table.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    tasks = max(
+        min(math.ceil(rows / TASK_ROWS), DIRECT_TASKS),
+        min(math.ceil(rows / LEAST_TASK_ROWS), cores),
+        math.ceil(rows / MOST_TASK_ROWS),
+    )
+    return df.repartition(max(1, tasks), *cols)
+
+
 LOCATION_SCHEMA = T.StructType(
     [
         T.StructField("city", T.StringType()),

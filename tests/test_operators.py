@@ -9,6 +9,7 @@ from airgrid import spec
 from airgrid.operators import analytics, cleaning, quantiles, timeseries
 from airgrid.plans.clean import run_cleaning
 from airgrid.operators.quality import ValidationError
+from airgrid.sources import tables
 
 T0 = dt.datetime(2024, 1, 1, 0, 0)
 
@@ -211,3 +212,9 @@ def test_spine_guard_stops_runaway_grids(spark):
     assert timeseries.hourly_spine(df).count() == 24 * 400 + 1
     with pytest.raises(Exception, match="hourly grid too long"):
         timeseries.hourly_spine(df, max_hours=24 * 365).count()
+
+
+def test_long_tables_are_dealt_to_more_tasks(spark, monkeypatch):
+    """The tasks follow the number of rows, not the session's shuffle partitions."""
+    monkeypatch.setattr(tables, "TASK_ROWS", 100)
+    assert tables.deal(spark.range(3000), 3000, "id").rdd.getNumPartitions() == 30
