@@ -11,6 +11,7 @@ from airgrid import spec
 from airgrid.operators import cleaning
 from airgrid.plans.clean import _MASK, run_cleaning
 from airgrid.sources.scratch import materialize
+from airgrid.sources.tables import deal
 
 
 def _counts(df: DataFrame, file: Column, items: list[tuple[str, str, Column]]) -> DataFrame:
@@ -38,7 +39,7 @@ def cleaning_report_by_file(parsed: DataFrame) -> DataFrame:
     file, every = F.col("_line.source_file"), F.count(F.lit(1))
     timed, placed = F.col("timestamp").isNotNull(), F.col("city").isNotNull()
     run = run_cleaning(lines, "_line")
-    contents = cleaning.drop_exact_duplicates(cleaning.usable(lines), "_line")
+    contents = cleaning.drop_exact_duplicates(deal(cleaning.usable(lines), lines.count(), "city", "timestamp"), "_line")
     low, high = (cleaning.clamp(F.col(m), 0.0, None) for m in ("pm10", "pm2_5"))
     parts = [
         # Lines before a step less those after it are the lines it removed.
